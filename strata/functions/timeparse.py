@@ -27,7 +27,7 @@ MINUTES_SECONDS_PATTERN = r"^(\d+):(\d{2})$"
 
 def parse_date(text: Column, fmt: str) -> Column:
     """Text to DATE, NULL when unreadable."""
-    return F.try_to_date(text, F.lit(fmt))
+    return F.try_to_date(text, fmt)
 
 
 def parse_local_timestamp(text: Column, fmt: str) -> Column:
