@@ -124,13 +124,17 @@ def bucketed_table(
 
 
 def sorted_write(df: DataFrame, path: str, partitions: int, sort_cols: Sequence[str | Column]) -> None:
-    """Write ``partitions`` files, each sorted locally by ``sort_cols``.
+    """Write ``partitions`` files clustered and sorted by ``sort_cols``.
 
-    Sorting within files groups equal values together, which run-length and
-    dictionary encodings compress far better.
+    Range partitioning puts each range of the sort key in one file and the
+    local sort orders it, so equal values sit together and run-length and
+    dictionary encodings compress them far better than an unordered layout.
     """
-    df.repartition(partitions).sortWithinPartitions(*sort_cols).write.mode("errorifexists").parquet(
-        path
+    (
+        df.repartitionByRange(partitions, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .write.mode("errorifexists")
+        .parquet(path)
     )
 
 
