@@ -30,9 +30,9 @@ def match_rollup_from_tables(matches: DataFrame, details: DataFrame, medals: Dat
     are never multiplied by other players' medals. Equal-key medal rows
     differ only in ``count``, so summing distinct counts sums distinct rows.
     """
-    m = matches.select("match_id", "mapid", "playlist_id")
-    d = details.select("match_id", "player_gamertag", "player_total_kills")
-    md = medals.select("match_id", "player_gamertag", "medal_id", "count")
+    m = matches.select("match_id", "mapid", "playlist_id").hint("merge")
+    d = details.select("match_id", "player_gamertag", "player_total_kills").hint("merge")
+    md = medals.select("match_id", "player_gamertag", "medal_id", "count").hint("merge")
     j = m.join(d, "match_id").join(md, ["match_id", "player_gamertag"])
     return j.groupBy("match_id", "mapid", "playlist_id", "player_gamertag", "medal_id").agg(
         F.first("player_total_kills").cast("long").alias("total_kills"),

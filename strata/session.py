@@ -32,6 +32,9 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Tables bucketed on a leading join key (match_id) then join on (match_id, player)
+        # without a shuffle; bucketing on the key already co-locates both sides.
+        .config("spark.sql.requireAllClusterKeysForCoPartition", "false")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
