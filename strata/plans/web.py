@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from strata.functions.timeparse import parse_utc_millis, utc_date_of_millis
 from strata.operators.activity import (
     bits_text,
-    datelist_as_of,
     datelist_bitmask,
     datelist_step,
     first_by_order,
@@ -163,10 +162,22 @@ def bitmask_rows(datelists: DataFrame, list_col: str, keys: list[str], as_of: dt
 
 
 def device_datelist_bitmask(spark: SparkSession, tables_dir: str, as_of: dt.date = MONTH_END) -> DataFrame:
-    """Each (user, browser)'s activity over the 32 days to ``as_of`` packed into an integer and bit text."""
+    """Each (user, browser)'s activity over the 32 days to ``as_of`` packed into an integer and bit text.
+
+    Every key active on or before ``as_of`` gets a row. Only the dates the
+    mask can hold (the 32 days up to ``as_of``) are gathered, so each key's
+    list stays at most 32 long however long its history is.
+    """
     activity = device_daily_activity(spark, tables_dir)
-    lists = datelist_as_of(activity, ["user_id", "browser_type"], "activity_date", as_of, "device_activity_datelist")
-    return bitmask_rows(lists, "device_activity_datelist", ["user_id", "browser_type"], as_of)
+    d = F.col("activity_date")
+    window_start = F.date_sub(F.lit(as_of).cast("date"), 31)
+    recent = F.when(d >= window_start, d)
+    lists = (
+        activity.where(d <= F.lit(as_of).cast("date"))
+        .groupBy("user_id", "browser_type")
+        .agg(F.collect_set(recent).alias("recent_dates"))
+    )
+    return bitmask_rows(lists, "recent_dates", ["user_id", "browser_type"], as_of)
 
 
 # The seven highest bits of a 32-day mask: the as-of day and the six days before it.
@@ -290,11 +301,14 @@ def host_monthly_visitors_approx(
 
 def orphan_device_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host, events naming a device id absent from the device dimension."""
-    e = _events(spark, tables_dir).where(F.col("device_id").isNotNull()).select("host", "device_id")
+    e = _events(spark, tables_dir).where(F.col("device_id").isNotNull())
+    # One row per (host, device) with its hit count before the lookup: a device
+    # with a huge share of hits reaches the join as a single row.
+    per_device = e.groupBy("host", "device_id").agg(F.count(F.lit(1)).alias("_rows"))
     known = read_table(spark, tables_dir, "devices").select("device_id").distinct()
-    orphans = e.join(known, "device_id", "left_anti")
+    orphans = per_device.join(known, "device_id", "left_anti")
     return orphans.groupBy("host").agg(
-        F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct("device_id").alias("orphan_devices")
+        F.sum("_rows").cast("long").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_devices")
     )
 
 
