@@ -58,8 +58,9 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def readable_events(events: DataFrame) -> DataFrame:
     """Events whose event_time is readable, with ``event_ts`` (instant) and ``event_day`` (UTC date)."""
     ts = parse_utc_millis(F.col("event_time"))
+    # A readable value has the exact layout, so its first ten characters are the UTC date.
     return events.withColumn("event_ts", ts).where(F.col("event_ts").isNotNull()).withColumn(
-        "event_day", utc_date_of_millis(F.col("event_time"))
+        "event_day", F.to_date(F.substring("event_time", 1, 10))
     )
 
 
@@ -107,21 +108,24 @@ def devices_dimension_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_devices(read_table(spark, tables_dir, "devices"))
 
 
-def daily_activity(events: DataFrame, devices: DataFrame) -> DataFrame:
-    """Distinct (user_id, browser_type, activity_date) of signed-in users on known devices.
+def daily_activity(events: DataFrame, devices: DataFrame, distinct: bool = True) -> DataFrame:
+    """(user_id, browser_type, activity_date) of signed-in users on known devices.
 
     Events are reduced to distinct (user, device, day) before meeting the
     device dimension, so the join sees one row per device-day, not per hit.
+    Two devices of one user can share a browser; with ``distinct=False`` the
+    repeats are left for a following aggregation to absorb, saving a shuffle.
     """
     e = readable_events(events).where(F.col("user_id").isNotNull() & F.col("device_id").isNotNull())
     user_days = e.select("user_id", "device_id", F.col("event_day").alias("activity_date")).distinct()
     dev = clean_devices(devices).select("device_id", "browser_type")
-    return user_days.join(dev, "device_id").select("user_id", "browser_type", "activity_date").distinct()
+    rows = user_days.join(dev, "device_id").select("user_id", "browser_type", "activity_date")
+    return rows.distinct() if distinct else rows
 
 
-def device_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def device_daily_activity(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
     """Distinct days each signed-in user was active on each browser type."""
-    return daily_activity(_events(spark, tables_dir), read_table(spark, tables_dir, "devices"))
+    return daily_activity(_events(spark, tables_dir), read_table(spark, tables_dir, "devices"), distinct)
 
 
 def _stage_by_day(df: DataFrame, path: str, day_col: str) -> DataFrame:
@@ -168,7 +172,7 @@ def device_datelist_bitmask(spark: SparkSession, tables_dir: str, as_of: dt.date
     mask can hold (the 32 days up to ``as_of``) are gathered, so each key's
     list stays at most 32 long however long its history is.
     """
-    activity = device_daily_activity(spark, tables_dir)
+    activity = device_daily_activity(spark, tables_dir, distinct=False)
     d = F.col("activity_date")
     window_start = F.date_sub(F.lit(as_of).cast("date"), 31)
     recent = F.when(d >= window_start, d)
@@ -199,7 +203,7 @@ def user_weekly_monthly_active(spark: SparkSession, tables_dir: str, as_of: dt.d
 
 def user_browser_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per signed-in user: sorted distinct browser types used and number of active days."""
-    activity = device_daily_activity(spark, tables_dir)
+    activity = device_daily_activity(spark, tables_dir, distinct=False)
     per_user = activity.groupBy("user_id").agg(
         F.array_sort(F.collect_set("browser_type")).alias("browsers"),
         F.count_distinct("activity_date").cast("int").alias("active_days"),
