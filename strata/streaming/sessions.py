@@ -67,6 +67,48 @@ def web_event_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger
     return reader.parquet(path)
 
 
+def kafka_event_stream(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    options: dict[str, str] | None = None,
+    starting_offsets: str = "latest",
+) -> DataFrame:
+    """Web events from a Kafka topic of JSON records, with the broker's timestamp as ``ingested_at``.
+
+    Security settings (for example ``kafka.security.protocol=SASL_SSL``,
+    ``kafka.sasl.mechanism`` and ``kafka.sasl.jaas.config``) are passed in
+    ``options``. Needs the Spark Kafka connector on the classpath.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+    )
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    payload = "url STRING, referrer STRING, user_id DECIMAL(20,0), device_id DECIMAL(20,0), host STRING, ip STRING, event_time STRING"
+    decoded = reader.load().select(
+        F.from_json(F.col("value").cast("string"), payload).alias("e"), F.col("timestamp").alias("ingested_at")
+    )
+    return decoded.select("e.*", "ingested_at")
+
+
+def jdbc_batch_writer(url: str, table: str, properties: dict[str, str]):
+    """A ``foreachBatch`` function appending each micro-batch, tagged with its id, to a JDBC table.
+
+    A replayed micro-batch appends rows with the same ``batch_id`` again;
+    readers keep the rows of one batch id per session key, as
+    ``read_session_table`` does for the Parquet table.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.jdbc(url, table, mode="append", properties=properties)
+
+    return write
+
+
 def decode(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(events with a readable ``event_ts``, rows whose event time cannot be read, unchanged)."""
     ts = parse_utc_millis(F.col("event_time"))
