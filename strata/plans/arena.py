@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.timeparse import iso_duration_seconds
 from strata.operators.reports import top_k
 from strata.sources.joins import join_small_dimension
-from strata.sources.storage import run_folder
+from strata.sources.storage import run_database, run_folder
 from strata.sources.tables import read_table
 from strata.sources.writers import bucketed_table, sorted_write, stored_size
 
@@ -47,7 +47,7 @@ def bucketed_inputs(
     matches = read_table(spark, tables_dir, "arena_matches")
     details = read_table(spark, tables_dir, "match_details").distinct()
     medals = read_table(spark, tables_dir, "match_medals").distinct()
-    db = "arena_" + out.rstrip("/").rsplit("/", 1)[-1][:12]
+    db = run_database(out)
     return (
         bucketed_table(matches, "matches_bucketed", "match_id", f"{out}/matches", buckets, db),
         bucketed_table(details, "match_details_bucketed", "match_id", f"{out}/match_details", buckets, db),

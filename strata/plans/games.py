@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.timeparse import minutes_seconds
 from strata.operators.reports import count_where, top_k
 from strata.operators.streaks import best_rolling_sum, longest_streak
-from strata.sources.storage import run_folder
+from strata.sources.storage import run_database, run_folder
 from strata.sources.tables import read_table
 from strata.sources.writers import save_table
 
@@ -58,7 +58,7 @@ def game_details_dedupe(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """One box-score row per game, team and player, stored as the cleaned detail table."""
     out = out_dir or run_folder(spark, "game_details_dedupe")
     clean = distinct_details(spark, tables_dir)
-    name = save_table(clean, "game_details_clean", f"{out}/game_details_clean")
+    name = save_table(clean, "game_details_clean", f"{out}/game_details_clean", database=run_database(out))
     return spark.table(name)
 
 
@@ -93,7 +93,7 @@ def games_grouping_sets(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Games, points and wins per season-team-player and per team, stored as ``games_agg``."""
     out = out_dir or run_folder(spark, "games_grouping_sets")
     summary = grain_summary(game_outcomes(spark, tables_dir))
-    name = save_table(summary, "games_agg", f"{out}/games_agg")
+    name = save_table(summary, "games_agg", f"{out}/games_agg", database=run_database(out))
     return spark.table(name)
 
 

@@ -11,14 +11,15 @@ the number of seasons played rather than players times seasons.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.tiers import SCORING_CUTS, SCORING_LABELS, classify_tier
 from strata.operators.cumulative import cumulate_step, nest_items, unnest_history
+from strata.operators.lifecycle import activity_states
 from strata.operators.scd import scd2_from_activity, scd2_increment
 from strata.sources.periodic import load_periods
-from strata.sources.storage import run_folder
+from strata.sources.storage import run_database, run_folder
 from strata.sources.tables import read_table
 from strata.sources.writers import overwrite_partitions, save_table
 
@@ -126,7 +127,7 @@ def players_scd_backfill(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Type-2 history of each player's scoring class and activity as of the last season."""
     out = out_dir or run_folder(spark, "players_scd_backfill")
     history = scoring_history(player_facts(spark, tables_dir), LAST_SEASON)
-    name = save_table(history, "players_scd", f"{out}/players_scd")
+    name = save_table(history, "players_scd", f"{out}/players_scd", database=run_database(out))
     return spark.table(name)
 
 
@@ -204,36 +205,22 @@ def player_career_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lifecycle_states(facts: DataFrame, last_season: int) -> DataFrame:
     """Every player season from debut through ``last_season`` labelled with its lifecycle state.
 
-    Works from the sparse seasons played: each played season expands to
-    itself and the idle seasons up to the next one, so no player x season
-    grid is joined.
+    ``points`` is the latest non-NULL points up to the season.
     """
-    f = facts.where(F.col("season") <= last_season).select("player_name", "season", "pts")
-    f = f.groupBy("player_name", "season").agg(F.max("pts").alias("pts"))
-    w = Window.partitionBy("player_name").orderBy("season")
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    g = (
-        f.withColumn("_prev", F.lag("season").over(w))
-        .withColumn("_next", F.lead("season").over(w))
-        .withColumn("_points", F.last("pts", ignorenulls=True).over(run))
+    f = facts.where(F.col("season") <= last_season)
+    played = f.groupBy("player_name", "season").agg(F.max("pts").alias("pts"))
+    states = activity_states(
+        played,
+        ["player_name"],
+        "season",
+        last_season,
+        labels=(NEW, RETURNED, CONTINUED, RETIRED, STAYED_RETIRED),
+        carry_last=["pts"],
+        current_col="current_season",
+        last_active_col="last_active_season",
     )
-    g = g.withColumn(
-        "current_season", F.explode(F.sequence("season", F.coalesce(F.col("_next") - 1, F.lit(last_season))))
-    )
-    cs, s = F.col("current_season"), F.col("season")
-    state = (
-        F.when((cs == s) & F.col("_prev").isNull(), NEW)
-        .when((cs == s) & (F.col("_prev") < s - 1), RETURNED)
-        .when(cs == s, CONTINUED)
-        .when(cs == s + 1, RETIRED)
-        .otherwise(STAYED_RETIRED)
-    )
-    return g.select(
-        "player_name",
-        cs.cast("int").alias("current_season"),
-        F.col("_points").cast("double").alias("points"),
-        s.cast("int").alias("last_active_season"),
-        state.alias("state"),
+    return states.select(
+        "player_name", "current_season", F.col("pts").cast("double").alias("points"), "last_active_season", "state"
     )
 
 

@@ -28,6 +28,7 @@ from strata.operators.activity import (
     reduced_month_backfill,
     reduced_month_step,
 )
+from strata.operators.lifecycle import GROWTH_STATES, activity_states
 from strata.operators.sessions import gap_sessions
 from strata.sources.periodic import days, load_periods
 from strata.sources.storage import run_folder
@@ -342,6 +343,42 @@ def session_avg_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.groupBy("host").agg(F.count(F.lit(1)).alias("sessions"), F.avg("event_count").alias("avg_events"))
 
 
+def user_growth_accounting(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: dt.date = MONTH_START,
+    last_day: dt.date = MONTH_END,
+) -> DataFrame:
+    """Growth-accounting state of each signed-in user on every day from their first active day.
+
+    States, first match wins: New (first active day), Resurrected (active
+    after an idle day), Retained (active the day before too), Churned (first
+    idle day), Stale (idle for longer). Days are counted from ``first_day``
+    through ``last_day``.
+    """
+    e = readable_events(_events(spark, tables_dir)).where(
+        F.col("user_id").isNotNull() & F.col("event_day").between(F.lit(first_day), F.lit(last_day))
+    )
+    start = F.lit(first_day).cast("date")
+    active = e.select("user_id", F.datediff("event_day", start).alias("_day")).distinct()
+    states = activity_states(
+        active, ["user_id"], "_day", (last_day - first_day).days, GROWTH_STATES,
+        current_col="_current", last_active_col="_last",
+    )
+    return states.select(
+        "user_id",
+        F.date_add(start, F.col("_current")).alias("date"),
+        "state",
+        F.date_add(start, F.col("_last")).alias("last_active_date"),
+    )
+
+
+def daily_growth_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of signed-in users in each growth-accounting state, per day."""
+    g = user_growth_accounting(spark, tables_dir)
+    return g.groupBy("date", "state").agg(F.count(F.lit(1)).alias("users"))
+
+
 # Reference SQL (DuckDB) for the web jobs. A readable event time is exactly
 # yyyy-MM-ddTHH:mm:ss.SSSZ, read as UTC.
 _READABLE = r"regexp_full_match(event_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')"
@@ -465,3 +502,29 @@ SESSION_AVG_BY_HOST_SQL = f"""
 WITH s AS ({WEB_SESSIONS_BATCH_SQL})
 SELECT host, count(*) AS sessions, avg(event_count) AS avg_events FROM s GROUP BY host
 """
+
+USER_GROWTH_ACCOUNTING_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT user_id, day FROM ({_READABLE_EVENTS})
+  WHERE user_id IS NOT NULL AND day BETWEEN DATE '2023-01-01' AND DATE '2023-01-31'
+), k AS (SELECT user_id, min(day) AS first_day FROM a GROUP BY user_id),
+g AS (SELECT user_id, first_day, unnest(generate_series(first_day, DATE '2023-01-31', INTERVAL 1 DAY))::DATE AS date FROM k),
+d AS (
+  SELECT g.user_id, g.date, g.first_day, a.day IS NOT NULL AS active,
+    lag(a.day IS NOT NULL) OVER (PARTITION BY g.user_id ORDER BY g.date) AS active_before,
+    max(a.day) OVER (PARTITION BY g.user_id ORDER BY g.date) AS last_active_date
+  FROM g LEFT JOIN a ON a.user_id = g.user_id AND a.day = g.date
+)
+SELECT user_id, date,
+  CASE WHEN date = first_day THEN 'New'
+       WHEN active AND NOT active_before THEN 'Resurrected'
+       WHEN active THEN 'Retained'
+       WHEN last_active_date = date - 1 THEN 'Churned'
+       ELSE 'Stale' END AS state,
+  last_active_date::DATE AS last_active_date
+FROM d
+"""
+
+DAILY_GROWTH_SUMMARY_SQL = f"""
+SELECT date, state, count(*) AS users FROM ({USER_GROWTH_ACCOUNTING_SQL}) GROUP BY date, state
+"""

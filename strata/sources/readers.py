@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.sources.storage import run_folder
+
 CORRUPT = "_corrupt_record"
 
 
@@ -23,12 +25,14 @@ def read_delimited(
     header: bool = True,
     sep: str = ",",
     date_format: str | None = None,
+    staging: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Read CSV or other delimited text with ``schema``: (good rows, malformed raw lines).
+    """Read CSV or other delimited text with ``schema``: (good rows, malformed rows).
 
     ``path`` may be a file, a folder or a glob. Rows that do not fit the
-    schema are kept in PERMISSIVE mode with their raw text and returned as
-    the quarantine.
+    schema are kept in PERMISSIVE mode and returned as the quarantine, with
+    their raw text in ``_corrupt_record``. The parsed rows are stored once in
+    ``staging`` (a new run folder by default) and both outputs read from it.
     """
     reader = (
         spark.read.schema(f"{schema}, {CORRUPT} STRING")
@@ -40,22 +44,32 @@ def read_delimited(
     if date_format:
         reader = reader.option("dateFormat", date_format)
     rows = reader.csv(path)
-    good = rows.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    bad = rows.where(F.col(CORRUPT).isNotNull()).select(CORRUPT)
+    return _split_corrupt(rows, staging)
+
+
+def _split_corrupt(rows: DataFrame, staging: str | None) -> tuple[DataFrame, DataFrame]:
+    # The parse is stored once before splitting: Spark refuses scans of raw text
+    # whose only referenced column is the corrupt-record column (a filter on it
+    # followed by a count), and the stored copy lets both outputs share one parse.
+    folder = staging or run_folder(rows.sparkSession, "parsed_text")
+    rows.write.mode("errorifexists").parquet(folder)
+    parsed = rows.sparkSession.read.parquet(folder)
+    good = parsed.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    bad = parsed.where(F.col(CORRUPT).isNotNull())
     return good, bad
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, DataFrame]:
-    """Read line-delimited JSON with ``schema``: (good rows, malformed raw lines)."""
+def read_json_lines(
+    spark: SparkSession, path: str, schema: str, staging: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Read line-delimited JSON with ``schema``: (good rows, malformed rows with their raw text)."""
     rows = (
         spark.read.schema(f"{schema}, {CORRUPT} STRING")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .json(path)
     )
-    good = rows.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    bad = rows.where(F.col(CORRUPT).isNotNull()).select(CORRUPT)
-    return good, bad
+    return _split_corrupt(rows, staging)
 
 
 def write_and_read(df: DataFrame, path: str, fmt: str) -> DataFrame:

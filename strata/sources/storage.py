@@ -28,3 +28,12 @@ def run_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
     """A new, empty folder for one run of ``job``."""
     base = (root or storage_root(spark)).rstrip("/")
     return f"{base}/strata-runs/{job}/{uuid.uuid4().hex}"
+
+
+def run_database(folder: str) -> str:
+    """A catalog database name unique to the run stored in ``folder``.
+
+    Catalog tables of one run live in their own database, so two runs of a
+    job in one session never replace each other's tables.
+    """
+    return "strata_" + folder.rstrip("/").rsplit("/", 1)[-1][:16]

@@ -86,11 +86,16 @@ def insert_overwrite(df: DataFrame, table: str) -> DataFrame:
     return df.sparkSession.table(table)
 
 
-def create_empty_table(spark: SparkSession, table: str, schema: str, path: str) -> str:
-    """Create an external Parquet table with a fixed schema and no rows."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet LOCATION '{path}'")
-    return table
+def create_empty_table(
+    spark: SparkSession, table: str, schema: str, path: str, database: str | None = None
+) -> str:
+    """Create an external Parquet table with a fixed schema and no rows; returns its name."""
+    name = f"`{database}`.`{table}`" if database else f"`{table}`"
+    if database:
+        _ensure_database(spark, database)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION '{path}'")
+    return name
 
 
 def bucketed_table(

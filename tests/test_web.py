@@ -21,6 +21,8 @@ CASES = [
     (web.web_sessions_batch, web.WEB_SESSIONS_BATCH_SQL),
     (web.session_avg_by_start, web.SESSION_AVG_BY_START_SQL),
     (web.session_avg_by_host, web.SESSION_AVG_BY_HOST_SQL),
+    (web.user_growth_accounting, web.USER_GROWTH_ACCOUNTING_SQL),
+    (web.daily_growth_summary, web.DAILY_GROWTH_SUMMARY_SQL),
 ]
 
 
