@@ -51,8 +51,8 @@ def _collapse_runs(
         "_run",
         F.sum("_new_run").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
-    return numbered.groupBy(*keys, "_run").agg(
-        *[F.first(v).alias(v) for v in values],
+    # Values are constant within a run, so they join the grouping keys (a plain hash aggregate).
+    return numbered.groupBy(*keys, "_run", *values).agg(
         F.min(start).alias(start),
         F.max(end).alias(end),
     ).drop("_run")
