@@ -50,6 +50,7 @@ JOBS: dict[str, Job] = {
     "match_layout_size_report": arena.match_layout_size_report,
     "map_playlist_durations": arena.map_playlist_durations,
     "players_cumulative_load": players.players_cumulative_load,
+    "players_cumulative_backfill": players.players_cumulative_backfill,
     "players_scd_backfill": players.players_scd_backfill,
     "players_scd_incremental": players.players_scd_incremental,
     "player_history_unnest": players.player_history_unnest,

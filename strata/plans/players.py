@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.tiers import SCORING_CUTS, SCORING_LABELS, classify_tier
-from strata.operators.cumulative import cumulate_step, nest_items, unnest_history
+from strata.operators.cumulative import cumulate_backfill, cumulate_step, nest_items, unnest_history
 from strata.operators.lifecycle import activity_states
 from strata.operators.scd import scd2_from_activity, scd2_increment
 from strata.sources.periodic import load_periods
@@ -102,6 +102,31 @@ def players_cumulative_load(
     return table.select(*SNAPSHOT_COLUMNS)
 
 
+def players_cumulative_backfill(
+    spark: SparkSession, tables_dir: str, last_season: int = LAST_SEASON
+) -> DataFrame:
+    """The same snapshots as ``players_cumulative_load`` for every season, computed in one pass.
+
+    For initial loads and rebuilds: one window over each player's seasons
+    replaces the season-by-season loop. The output is as large as the
+    snapshot table itself; no player x season grid is joined.
+    """
+    facts = player_facts(spark, tables_dir)
+    snap = cumulate_backfill(
+        facts,
+        keys=["player_name"],
+        period="season",
+        last_period=last_season,
+        period_col="current_season",
+        latest=PROFILE,
+        history="season_stats",
+        item=F.struct(*[F.col(c) for c in STATS]),
+        current={"scoring_class": scoring_class(F.col("pts"))},
+        idle_col="years_since_last_season",
+    )
+    return snap.select(*SNAPSHOT_COLUMNS)
+
+
 def season_classes(facts: DataFrame, last_season: int) -> DataFrame:
     """One row per player and season played with that season's scoring class."""
     return facts.where(F.col("season") <= last_season).select(
@@ -262,6 +287,8 @@ SELECT player_name,
 FROM j GROUP BY player_name, cs
 """
 
+PLAYERS_CUMULATIVE_BACKFILL_SQL = PLAYERS_CUMULATIVE_LOAD_SQL
+
 _PLAYER_RUNS = """
 WITH f AS {facts},
 c AS (SELECT player_name, season, {cls} AS scoring_class FROM f),
