@@ -61,6 +61,7 @@ JOBS: dict[str, Job] = {
     "actor_year_film_maps": actors.actor_year_film_maps,
     "actor_adjacent_year_snapshot": actors.actor_adjacent_year_snapshot,
     "actors_cumulative_load": actors.actors_cumulative_load,
+    "actors_cumulative_backfill": actors.actors_cumulative_backfill,
     "actors_scd_backfill": actors.actors_scd_backfill,
     "actors_scd_incremental": actors.actors_scd_incremental,
     "web_events_daily_load": web.web_events_daily_load,
