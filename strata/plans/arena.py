@@ -8,6 +8,7 @@ players, maps and playlists.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,11 +159,17 @@ def match_layout_size_report(
     out = out_dir or run_folder(spark, "match_layout_size_report")
     rollup = match_rollup(spark, tables_dir, f"{out}/rollup")
     rollup.write.mode("errorifexists").parquet(f"{out}/rollup_table")
-    base = spark.read.parquet(f"{out}/rollup_table")
+    # The stored rollup feeds three rewrites; keep it (spilling to disk if needed)
+    # until they are done instead of decoding the Parquet files three times.
+    base = spark.read.parquet(f"{out}/rollup_table").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for layout, cols in LAYOUT_SORTS.items():
+            sorted_write(base, f"{out}/{layout}", files, cols)
+    finally:
+        base.unpersist()
     reports = []
     for layout, cols in LAYOUT_SORTS.items():
         path = f"{out}/{layout}"
-        sorted_write(base, path, files, cols)
         reports.append(
             stored_size(spark, path).select(
                 F.lit(layout).alias("layout"), F.lit(",".join(cols)).alias("sort_columns"), "files", "bytes"

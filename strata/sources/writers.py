@@ -86,6 +86,17 @@ def insert_overwrite(df: DataFrame, table: str) -> DataFrame:
     return df.sparkSession.table(table)
 
 
+def insert_append(df: DataFrame, table: str) -> DataFrame:
+    """Append ``df`` to a catalog table, matching columns by position; returns the table."""
+    target_cols = df.sparkSession.table(table).columns
+    if len(target_cols) != len(df.columns):
+        raise ValueError(
+            f"{table} has {len(target_cols)} columns, the input has {len(df.columns)}"
+        )
+    df.write.insertInto(table, overwrite=False)
+    return df.sparkSession.table(table)
+
+
 def create_empty_table(
     spark: SparkSession, table: str, schema: str, path: str, database: str | None = None
 ) -> str:
