@@ -17,10 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+def null_safe_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], nullable: Sequence[str] | None = None
+) -> Column:
+    """Join condition on ``keys``; keys in ``nullable`` (default: all) match NULL to NULL.
+
+    Keys that are never NULL use plain equality, so a side already
+    partitioned or bucketed on them keeps that partitioning in the join.
+    """
+    nullable = keys if nullable is None else nullable
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(right[k])
+        c = left[k].eqNullSafe(right[k]) if k in nullable else left[k] == right[k]
         cond = c if cond is None else cond & c
     return cond
 
@@ -50,6 +58,7 @@ def datelist_step(
     day: dt.date,
     list_col: str,
     date_col: str = "date",
+    nullable: Sequence[str] | None = None,
 ) -> DataFrame:
     """Advance a date-list table from ``day - 1`` to ``day``.
 
@@ -57,10 +66,11 @@ def datelist_step(
     keys active on ``day``. Keys are matched null-safely on the whole key, so
     one key never inherits another's dates. Active keys get ``day``
     prepended; idle keys keep their list; new keys start a one-day list.
+    ``nullable`` names the key columns that may be NULL (default: all).
     """
     p = prev.select(*keys, list_col).alias("_p")
     t = active_keys.select(*keys).distinct().withColumn("_active", F.lit(True)).alias("_t")
-    j = p.join(t, null_safe_on(p, t, keys), "full")
+    j = p.join(t, null_safe_on(p, t, keys, nullable), "full")
     d = F.lit(day).cast("date")
     empty = F.array().cast("array<date>")
     new_list = F.when(

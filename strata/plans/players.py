@@ -18,12 +18,14 @@ from strata.functions.tiers import SCORING_CUTS, SCORING_LABELS, classify_tier
 from strata.operators.cumulative import cumulate_backfill, cumulate_step, nest_items, unnest_history
 from strata.operators.lifecycle import activity_states
 from strata.operators.scd import scd2_from_activity, scd2_increment
-from strata.sources.periodic import load_periods
+from strata.sources.periodic import Bucketing, load_periods
 from strata.sources.storage import run_database, run_folder
 from strata.sources.tables import read_table
 from strata.sources.writers import overwrite_partitions, save_table
 
 LAST_SEASON = 2022
+# Buckets of each stored season of the cumulative table.
+SNAPSHOT_BUCKETS = 16
 PROFILE = ["height", "college", "country", "draft_year", "draft_round", "draft_number"]
 STATS = ["season", "gp", "pts", "reb", "ast"]
 SNAPSHOT_SCHEMA = (
@@ -78,11 +80,14 @@ def players_cumulative_load(
     out_dir: str | None = None,
     first_season: int | None = None,
     last_season: int = LAST_SEASON,
+    buckets: int = SNAPSHOT_BUCKETS,
 ) -> DataFrame:
     """Season-by-season cumulative player snapshots, partitioned by ``current_season``.
 
     Each season is built from the stored previous season and that season's
-    rows only; a rerun of a season overwrites only its partition.
+    rows only; a rerun of a season overwrites only its partition. Seasons are
+    stored bucketed on ``player_name``, so a load joins the previous season
+    without shuffling it.
     """
     out = out_dir or run_folder(spark, "players_cumulative_load")
     facts = player_facts(spark, tables_dir)
@@ -98,6 +103,7 @@ def players_cumulative_load(
     table = load_periods(
         spark, f"{out}/players", SNAPSHOT_SCHEMA, "current_season", "INT",
         range(first_season, last_season + 1), build,
+        Bucketing("player_name", buckets, run_database(out), "players"),
     )
     return table.select(*SNAPSHOT_COLUMNS)
 

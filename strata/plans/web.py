@@ -30,14 +30,16 @@ from strata.operators.activity import (
 )
 from strata.operators.lifecycle import GROWTH_STATES, activity_states
 from strata.operators.sessions import gap_sessions
-from strata.sources.periodic import days, load_periods
-from strata.sources.storage import run_folder
+from strata.sources.periodic import Bucketing, days, load_periods
+from strata.sources.storage import run_database, run_folder
 from strata.sources.tables import read_table
 from strata.sources.writers import overwrite_partitions, upsert
 
 MONTH_START = dt.date(2023, 1, 1)
 MONTH_END = dt.date(2023, 1, 31)
 SESSION_GAP = "5 minutes"
+# Buckets of each stored day of the cumulative date-list tables.
+SNAPSHOT_BUCKETS = 16
 DEVICE_ORDER = ["browser_type", "browser_version_major", "os_type", "device_type"]
 
 TYPED_EVENT_COLUMNS = [
@@ -140,18 +142,26 @@ def device_activity_datelist(
     out_dir: str | None = None,
     first_day: dt.date = MONTH_START,
     last_day: dt.date = MONTH_END,
+    buckets: int = SNAPSHOT_BUCKETS,
 ) -> DataFrame:
-    """Daily cumulative (user, browser) date lists, loaded day by day and partitioned by date."""
+    """Daily cumulative (user, browser) date lists, loaded day by day and partitioned by date.
+
+    Each day is stored bucketed on ``user_id``, so the next day's load joins
+    it without shuffling the accumulated lists.
+    """
     out = out_dir or run_folder(spark, "device_activity_datelist")
     staged = _stage_by_day(device_daily_activity(spark, tables_dir), f"{out}/daily_activity", "activity_date")
 
     def build(prev: DataFrame, day: object) -> DataFrame:
         today = staged.where(F.col("activity_date") == F.lit(day))
-        return datelist_step(prev, today, ["user_id", "browser_type"], day, "device_activity_datelist")
+        return datelist_step(
+            prev, today, ["user_id", "browser_type"], day, "device_activity_datelist", nullable=["browser_type"]
+        )
 
     table = load_periods(
         spark, f"{out}/user_devices_cumulated", DEVICE_DATELIST_SCHEMA, "date", "DATE",
         days(first_day, last_day), build,
+        Bucketing("user_id", buckets, run_database(out), "user_devices_cumulated"),
     )
     return table.select("user_id", "browser_type", "device_activity_datelist", "date")
 
@@ -223,17 +233,19 @@ def host_activity_datelist(
     out_dir: str | None = None,
     first_day: dt.date = MONTH_START,
     last_day: dt.date = MONTH_END,
+    buckets: int = SNAPSHOT_BUCKETS,
 ) -> DataFrame:
-    """Daily cumulative per-host date lists, loaded day by day and partitioned by date."""
+    """Daily cumulative per-host date lists, loaded day by day and partitioned by date (bucketed on host)."""
     out = out_dir or run_folder(spark, "host_activity_datelist")
     staged = _stage_by_day(host_days(_events(spark, tables_dir)), f"{out}/host_days", "day")
 
     def build(prev: DataFrame, day: object) -> DataFrame:
         today = staged.where(F.col("day") == F.lit(day))
-        return datelist_step(prev, today, ["host"], day, "host_activity_datelist")
+        return datelist_step(prev, today, ["host"], day, "host_activity_datelist", nullable=[])
 
     table = load_periods(
-        spark, f"{out}/hosts_cumulated", HOST_DATELIST_SCHEMA, "date", "DATE", days(first_day, last_day), build
+        spark, f"{out}/hosts_cumulated", HOST_DATELIST_SCHEMA, "date", "DATE", days(first_day, last_day), build,
+        Bucketing("host", buckets, run_database(out), "hosts_cumulated"),
     )
     return table.select("host", "host_activity_datelist", "date")
 

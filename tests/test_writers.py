@@ -2,7 +2,6 @@
 
 import os
 
-
 from strata.plans import arena
 from strata.sources.writers import (
     bucketed_table,
