@@ -59,6 +59,7 @@ def datelist_step(
     list_col: str,
     date_col: str = "date",
     nullable: Sequence[str] | None = None,
+    distinct_active: bool = False,
 ) -> DataFrame:
     """Advance a date-list table from ``day - 1`` to ``day``.
 
@@ -67,9 +68,15 @@ def datelist_step(
     one key never inherits another's dates. Active keys get ``day``
     prepended; idle keys keep their list; new keys start a one-day list.
     ``nullable`` names the key columns that may be NULL (default: all).
+    Pass ``distinct_active=True`` when ``active_keys`` holds each key once:
+    no deduplicating shuffle is then added, and a ``prev`` stored bucketed on
+    the key is joined without being shuffled.
     """
     p = prev.select(*keys, list_col).alias("_p")
-    t = active_keys.select(*keys).distinct().withColumn("_active", F.lit(True)).alias("_t")
+    t = active_keys.select(*keys)
+    if not distinct_active:
+        t = t.distinct()
+    t = t.withColumn("_active", F.lit(True)).alias("_t")
     j = p.join(t, null_safe_on(p, t, keys, nullable), "full")
     d = F.lit(day).cast("date")
     empty = F.array().cast("array<date>")

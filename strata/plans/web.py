@@ -155,7 +155,8 @@ def device_activity_datelist(
     def build(prev: DataFrame, day: object) -> DataFrame:
         today = staged.where(F.col("activity_date") == F.lit(day))
         return datelist_step(
-            prev, today, ["user_id", "browser_type"], day, "device_activity_datelist", nullable=["browser_type"]
+            prev, today, ["user_id", "browser_type"], day, "device_activity_datelist",
+            nullable=["browser_type"], distinct_active=True,
         )
 
     table = load_periods(
@@ -241,7 +242,7 @@ def host_activity_datelist(
 
     def build(prev: DataFrame, day: object) -> DataFrame:
         today = staged.where(F.col("day") == F.lit(day))
-        return datelist_step(prev, today, ["host"], day, "host_activity_datelist", nullable=[])
+        return datelist_step(prev, today, ["host"], day, "host_activity_datelist", nullable=[], distinct_active=True)
 
     table = load_periods(
         spark, f"{out}/hosts_cumulated", HOST_DATELIST_SCHEMA, "date", "DATE", days(first_day, last_day), build,

@@ -72,3 +72,30 @@ def test_rerunning_a_day_changes_nothing(spark, scratch):
     load_period(spark, path, schema, "date", d2, d1, build)
     assert sorted(spark.read.parquet(path).collect()) == first
     assert {r.u: r.dates for r in spark.read.parquet(f"{path}/date={d2}").collect()} == {1: [d2, d1], 2: [d2]}
+
+
+def test_bucketed_periods_rerun_and_join_without_shuffle(spark, scratch):
+    from strata.sources.periodic import Bucketing
+
+    path = os.path.join(scratch, "datelist-bucketed")
+    schema = "u INT, dates ARRAY<DATE>"
+    bucketing = Bucketing("u", 4, "periodic_test", "dates")
+    spark.sql("CREATE DATABASE IF NOT EXISTS periodic_test")
+    activity = spark.createDataFrame([(1, dt.date(2023, 1, 1)), (2, dt.date(2023, 1, 2)), (1, dt.date(2023, 1, 2))], "u INT, d DATE")
+    plans = []
+
+    def build(prev, day):
+        today = activity.where(F.col("d") == F.lit(day))
+        out = datelist_step(prev, today, ["u"], day, "dates", nullable=[], distinct_active=True)
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        plans.append(out._jdf.queryExecution().explainString(mode))
+        return out
+
+    d1, d2 = dt.date(2023, 1, 1), dt.date(2023, 1, 2)
+    load_period(spark, path, schema, "date", d1, None, build, bucketing)
+    load_period(spark, path, schema, "date", d2, d1, build, bucketing)
+    load_period(spark, path, schema, "date", d2, d1, build, bucketing)
+    assert {r.u: r.dates for r in spark.read.parquet(f"{path}/date={d2}").collect()} == {1: [d2, d1], 2: [d2]}
+    # The previous day is read from its buckets; only the day's activity is shuffled.
+    assert "Bucketed: true" in plans[-1]
+    assert plans[-1].count("Exchange (") == 1
