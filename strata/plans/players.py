@@ -80,7 +80,7 @@ def players_cumulative_load(
     out_dir: str | None = None,
     first_season: int | None = None,
     last_season: int = LAST_SEASON,
-    buckets: int = SNAPSHOT_BUCKETS,
+    buckets: int | None = SNAPSHOT_BUCKETS,
 ) -> DataFrame:
     """Season-by-season cumulative player snapshots, partitioned by ``current_season``.
 
@@ -103,7 +103,7 @@ def players_cumulative_load(
     table = load_periods(
         spark, f"{out}/players", SNAPSHOT_SCHEMA, "current_season", "INT",
         range(first_season, last_season + 1), build,
-        Bucketing("player_name", buckets, run_database(out), "players"),
+        Bucketing("player_name", buckets, run_database(out), "players") if buckets else None,
     )
     return table.select(*SNAPSHOT_COLUMNS)
 

@@ -142,7 +142,7 @@ def device_activity_datelist(
     out_dir: str | None = None,
     first_day: dt.date = MONTH_START,
     last_day: dt.date = MONTH_END,
-    buckets: int = SNAPSHOT_BUCKETS,
+    buckets: int | None = SNAPSHOT_BUCKETS,
 ) -> DataFrame:
     """Daily cumulative (user, browser) date lists, loaded day by day and partitioned by date.
 
@@ -162,7 +162,7 @@ def device_activity_datelist(
     table = load_periods(
         spark, f"{out}/user_devices_cumulated", DEVICE_DATELIST_SCHEMA, "date", "DATE",
         days(first_day, last_day), build,
-        Bucketing("user_id", buckets, run_database(out), "user_devices_cumulated"),
+        Bucketing("user_id", buckets, run_database(out), "user_devices_cumulated") if buckets else None,
     )
     return table.select("user_id", "browser_type", "device_activity_datelist", "date")
 
@@ -234,7 +234,7 @@ def host_activity_datelist(
     out_dir: str | None = None,
     first_day: dt.date = MONTH_START,
     last_day: dt.date = MONTH_END,
-    buckets: int = SNAPSHOT_BUCKETS,
+    buckets: int | None = SNAPSHOT_BUCKETS,
 ) -> DataFrame:
     """Daily cumulative per-host date lists, loaded day by day and partitioned by date (bucketed on host)."""
     out = out_dir or run_folder(spark, "host_activity_datelist")
@@ -246,7 +246,7 @@ def host_activity_datelist(
 
     table = load_periods(
         spark, f"{out}/hosts_cumulated", HOST_DATELIST_SCHEMA, "date", "DATE", days(first_day, last_day), build,
-        Bucketing("host", buckets, run_database(out), "hosts_cumulated"),
+        Bucketing("host", buckets, run_database(out), "hosts_cumulated") if buckets else None,
     )
     return table.select("host", "host_activity_datelist", "date")
 
