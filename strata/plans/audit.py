@@ -21,21 +21,24 @@ from strata.sources.tables import read_table
 def key_violations(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:
     """One row: ``null_key_rows``, ``repeated_keys`` and ``conflicting_keys`` of ``df`` on ``keys``.
 
-    Rows are first reduced to distinct rows with their multiplicity (NULL
-    equals NULL), then to keys with their row and variant counts; both steps
-    are aggregations, so a key repeated very often is combined map-side.
+    One aggregation per key: its row count and the smallest and largest whole
+    row. A key's rows are all identical exactly when those two rows are equal
+    (NULL equals NULL), so no second pass over distinct rows is needed, and
+    the aggregation combines a very frequent key on the map side.
     """
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = variants.groupBy(*keys).agg(
-        F.sum("_n").alias("_rows"),
-        F.count(F.lit(1)).alias("_variants"),
+    row = F.struct(*[F.col(c) for c in df.columns])
+    per_key = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min(row).alias("_lo"),
+        F.max(row).alias("_hi"),
         F.max(null_key).alias("_null_key"),
     )
+    conflicting = ~F.col("_lo").eqNullSafe(F.col("_hi"))
     return per_key.agg(
         F.coalesce(F.sum(F.when(F.col("_null_key"), F.col("_rows"))), F.lit(0)).cast("long").alias("null_key_rows"),
         count_where(~F.col("_null_key") & (F.col("_rows") > 1)).alias("repeated_keys"),
-        count_where(~F.col("_null_key") & (F.col("_variants") > 1)).alias("conflicting_keys"),
+        count_where(~F.col("_null_key") & conflicting).alias("conflicting_keys"),
     ).select(F.lit(table_name).alias("table_name"), "null_key_rows", "repeated_keys", "conflicting_keys")
 
 
