@@ -42,6 +42,7 @@ JOBS: dict[str, Job] = {
     "best_90_game_stretch": games.best_90_game_stretch,
     "longest_scoring_streak": games.longest_scoring_streak,
     "box_score_minutes": games.box_score_minutes,
+    "player_team_stints": games.player_team_stints,
     "match_rollup": arena.match_rollup,
     "top_average_kills": arena.top_average_kills,
     "most_played_playlists": arena.most_played_playlists,
@@ -81,4 +82,5 @@ JOBS: dict[str, Job] = {
     "session_avg_by_host": web.session_avg_by_host,
     "user_growth_accounting": web.user_growth_accounting,
     "daily_growth_summary": web.daily_growth_summary,
+    "user_retention_cohorts": web.user_retention_cohorts,
 }

@@ -8,7 +8,7 @@ team or per player, so each task holds one history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.timeparse import minutes_seconds
@@ -162,6 +162,29 @@ def box_score_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def player_team_stints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type-2 history of each player's team: one row per unbroken run of games with one team.
+
+    A player's games are ordered by date, then game id (then team id for the
+    rare game with two rows); a new stint starts whenever the team differs
+    from the previous game's. Columns: player_id, team_id, first_game_date,
+    last_game_date, games.
+    """
+    details = distinct_details(spark, tables_dir).select("game_id", "team_id", "player_id")
+    games = distinct_games(spark, tables_dir).select("game_id", "game_date_est")
+    played = details.join(games, "game_id")
+    w = Window.partitionBy("player_id").orderBy("game_date_est", "game_id", "team_id")
+    changed = F.coalesce(F.lag("team_id").over(w) != F.col("team_id"), F.lit(True))
+    numbered = played.withColumn("_new", changed.cast("int")).withColumn(
+        "_stint", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return numbered.groupBy("player_id", "_stint", "team_id").agg(
+        F.min("game_date_est").alias("first_game_date"),
+        F.max("game_date_est").alias("last_game_date"),
+        F.count(F.lit(1)).alias("games"),
+    ).drop("_stint")
+
+
 # Reference SQL (DuckDB) for the box-score jobs.
 GAME_DETAILS_DEDUPE_SQL = "SELECT DISTINCT * FROM game_details"
 
@@ -232,3 +255,19 @@ j AS (
 SELECT player_id, season, coalesce(sum(secs), 0)::BIGINT AS seconds_played, count(secs) AS games_played
 FROM j GROUP BY player_id, season
 """
+
+PLAYER_TEAM_STINTS_SQL = """
+WITH p AS (
+  SELECT d.player_id, d.team_id, d.game_id, g.game_date_est
+  FROM (SELECT DISTINCT * FROM game_details) d JOIN (SELECT DISTINCT * FROM games) g USING (game_id)
+), f AS (
+  SELECT *, CASE WHEN lag(team_id) OVER w IS NULL OR lag(team_id) OVER w <> team_id THEN 1 ELSE 0 END AS new_s
+  FROM p WINDOW w AS (PARTITION BY player_id ORDER BY game_date_est, game_id, team_id)
+), s AS (
+  SELECT *, sum(new_s) OVER (PARTITION BY player_id ORDER BY game_date_est, game_id, team_id ROWS UNBOUNDED PRECEDING) AS sid
+  FROM f
+)
+SELECT player_id, team_id, min(game_date_est) AS first_game_date, max(game_date_est) AS last_game_date,
+  count(*) AS games
+FROM s GROUP BY player_id, sid, team_id
+"""

@@ -392,6 +392,35 @@ def daily_growth_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.groupBy("date", "state").agg(F.count(F.lit(1)).alias("users"))
 
 
+# Days after the first active day at which retention is measured.
+RETENTION_DAYS = (1, 7, 14)
+
+
+def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-N retention of signed-in users, by the day they were first active.
+
+    A user's cohort is their first day with a readable event. For each cohort:
+    cohort_users, and for N in 1, 7 and 14 the users active again exactly N
+    days later (retained_dN) and their share of the cohort (share_dN).
+    """
+    e = readable_events(_events(spark, tables_dir)).where(F.col("user_id").isNotNull())
+    user_days = e.select("user_id", F.col("event_day").alias("day")).distinct()
+    firsts = user_days.groupBy("user_id").agg(F.min("day").alias("cohort_date"))
+    offsets = user_days.join(firsts, "user_id").select(
+        "user_id", "cohort_date", F.datediff("day", "cohort_date").alias("_offset")
+    )
+    agg = offsets.groupBy("cohort_date").agg(
+        F.count_if(F.col("_offset") == 0).alias("cohort_users"),
+        *[F.count_if(F.col("_offset") == n).alias(f"retained_d{n}") for n in RETENTION_DAYS],
+    )
+    return agg.select(
+        "cohort_date",
+        "cohort_users",
+        *[F.col(f"retained_d{n}") for n in RETENTION_DAYS],
+        *[(F.col(f"retained_d{n}") / F.col("cohort_users")).alias(f"share_d{n}") for n in RETENTION_DAYS],
+    )
+
+
 # Reference SQL (DuckDB) for the web jobs. A readable event time is exactly
 # yyyy-MM-ddTHH:mm:ss.SSSZ, read as UTC.
 _READABLE = r"regexp_full_match(event_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')"
@@ -541,3 +570,18 @@ FROM d
 DAILY_GROWTH_SUMMARY_SQL = f"""
 SELECT date, state, count(*) AS users FROM ({USER_GROWTH_ACCOUNTING_SQL}) GROUP BY date, state
 """
+
+USER_RETENTION_COHORTS_SQL = f"""
+WITH d AS (SELECT DISTINCT user_id, day FROM ({_READABLE_EVENTS}) WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, min(day) AS cohort_date FROM d GROUP BY user_id),
+o AS (SELECT d.user_id, f.cohort_date, d.day - f.cohort_date AS off FROM d JOIN f USING (user_id))
+SELECT cohort_date,
+  count(*) FILTER (WHERE off = 0) AS cohort_users,
+  count(*) FILTER (WHERE off = 1) AS retained_d1,
+  count(*) FILTER (WHERE off = 7) AS retained_d7,
+  count(*) FILTER (WHERE off = 14) AS retained_d14,
+  count(*) FILTER (WHERE off = 1) / count(*) FILTER (WHERE off = 0) AS share_d1,
+  count(*) FILTER (WHERE off = 7) / count(*) FILTER (WHERE off = 0) AS share_d7,
+  count(*) FILTER (WHERE off = 14) / count(*) FILTER (WHERE off = 0) AS share_d14
+FROM o GROUP BY cohort_date
+"""

@@ -14,6 +14,7 @@ CASES = [
     (gm.best_90_game_stretch, gm.BEST_90_GAME_STRETCH_SQL),
     (gm.longest_scoring_streak, gm.LONGEST_SCORING_STREAK_SQL),
     (gm.box_score_minutes, gm.BOX_SCORE_MINUTES_SQL),
+    (gm.player_team_stints, gm.PLAYER_TEAM_STINTS_SQL),
     (ar.match_rollup, ar.MATCH_ROLLUP_SQL),
     (ar.top_average_kills, ar.TOP_AVERAGE_KILLS_SQL),
     (ar.most_played_playlists, ar.MOST_PLAYED_PLAYLISTS_SQL),

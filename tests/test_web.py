@@ -23,6 +23,7 @@ CASES = [
     (web.session_avg_by_host, web.SESSION_AVG_BY_HOST_SQL),
     (web.user_growth_accounting, web.USER_GROWTH_ACCOUNTING_SQL),
     (web.daily_growth_summary, web.DAILY_GROWTH_SUMMARY_SQL),
+    (web.user_retention_cohorts, web.USER_RETENTION_COHORTS_SQL),
 ]
 
 
