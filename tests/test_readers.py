@@ -13,7 +13,7 @@ def test_delimited_quarantines_malformed_lines(spark, scratch):
         fh.write("date,delay,distance,origin,destination\n")
         fh.write("01011245,5,100,AAA,BBB\n")
         fh.write("1011245,-3,100,AAA,BBB\n")
-        fh.write("02011245,not-a-number,100,AAA,BBB\n")  # malformed on purpose
+        fh.write("02011245,not-a-number,100,AAA,BBB\n")  # deliberately malformed row, made up for the test
     good, bad = read_delimited(spark, path, "date STRING, delay INT, distance INT, origin STRING, destination STRING")
     rows = sorted(good.collect())
     assert [r.date for r in rows] == ["01011245", "1011245"]  # leading zero kept

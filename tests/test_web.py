@@ -1,7 +1,4 @@
-import datetime as dt
-
 import pytest
-from pyspark.sql import functions as F
 
 from strata.plans import web
 from tests.oracle import assert_same, duck_rows
