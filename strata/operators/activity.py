@@ -77,16 +77,21 @@ def datelist_step(
     if not distinct_active:
         t = t.distinct()
     t = t.withColumn("_active", F.lit(True)).alias("_t")
-    j = p.join(t, null_safe_on(p, t, keys, nullable), "full")
-    d = F.lit(day).cast("date")
-    empty = F.array().cast("array<date>")
-    new_list = F.when(
-        F.col("_t._active"), F.concat(F.array(d), F.coalesce(F.col(f"_p.{list_col}"), empty))
-    ).otherwise(F.col(f"_p.{list_col}"))
-    return j.select(
-        *[F.coalesce(F.col(f"_p.{k}"), F.col(f"_t.{k}")).alias(k) for k in keys],
-        new_list.alias(list_col),
-        d.alias(date_col),
+    # Join and projection as SQL expression text: a daily load builds its plan
+    # with a few calls into the JVM.
+    nullable = keys if nullable is None else nullable
+    on = " AND ".join(f"_p.`{k}` {'<=>' if k in nullable else '='} _t.`{k}`" for k in keys)
+    j = p.join(t, F.expr(on), "full")
+    d = f"DATE'{day.isoformat()}'"
+    old = f"_p.`{list_col}`"
+    new_list = (
+        f"CASE WHEN _t._active THEN concat(array({d}), coalesce({old}, CAST(array() AS ARRAY<DATE>))) "
+        f"ELSE {old} END AS `{list_col}`"
+    )
+    return j.selectExpr(
+        *[f"coalesce(_p.`{k}`, _t.`{k}`) AS `{k}`" for k in keys],
+        new_list,
+        f"{d} AS `{date_col}`",
     )
 
 

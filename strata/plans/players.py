@@ -56,19 +56,29 @@ def scoring_class(pts) -> F.Column:
     return classify_tier(pts, SCORING_CUTS, SCORING_LABELS, null_label="bad")
 
 
-def season_step(prev: DataFrame, season_rows: DataFrame, season: int) -> DataFrame:
-    """The snapshot of ``season`` from the previous snapshot and that season's rows."""
-    item = F.array(F.struct(*[F.col(c) for c in STATS]))
+def season_rows(facts: DataFrame) -> DataFrame:
+    """Player-season facts shaped for a season load: the season's item and scoring class ready."""
+    return facts.select(
+        "player_name",
+        *PROFILE,
+        "season",
+        F.array(F.struct(*[F.col(c) for c in STATS])).alias("season_item"),
+        scoring_class(F.col("pts")).alias("scoring_class"),
+    )
+
+
+def season_step(prev: DataFrame, rows: DataFrame, season: int) -> DataFrame:
+    """The snapshot of ``season`` from the previous snapshot and that season's shaped rows."""
     snap = cumulate_step(
         prev,
-        season_rows,
+        rows,
         keys=["player_name"],
         period_col="current_season",
         period=season,
         latest=PROFILE,
         history="season_stats",
-        new_items=item,
-        current={"scoring_class": scoring_class(F.col("pts"))},
+        new_items=F.col("season_item"),
+        current={"scoring_class": F.col("scoring_class")},
         idle_col="years_since_last_season",
     )
     return snap.select(*SNAPSHOT_COLUMNS)
@@ -94,7 +104,7 @@ def players_cumulative_load(
     if first_season is None:
         first_season = facts.agg(F.min("season")).first()[0]
     staged_path = f"{out}/player_seasons_staged"
-    overwrite_partitions(facts.where(F.col("season") <= last_season), staged_path, ["season"])
+    overwrite_partitions(season_rows(facts.where(F.col("season") <= last_season)), staged_path, ["season"])
     staged = spark.read.parquet(staged_path)
 
     def build(prev: DataFrame, season: object) -> DataFrame:
