@@ -29,7 +29,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(sorted(JOBS)))
+        width = max(len(name) for name in JOBS)
+        for name in sorted(JOBS):
+            doc = (JOBS[name].__doc__ or "").strip().splitlines()
+            print(f"{name:<{width}}  {doc[0] if doc else ''}")
         return 0
     spark = build_session(args.master, args.shuffle_partitions, args.checkpoint_dir, app_name=f"strata-{args.job}")
     result = JOBS[args.job](spark, args.tables_dir)

@@ -43,6 +43,7 @@ JOBS: dict[str, Job] = {
     "longest_scoring_streak": games.longest_scoring_streak,
     "box_score_minutes": games.box_score_minutes,
     "player_team_stints": games.player_team_stints,
+    "team_season_standings": games.team_season_standings,
     "match_rollup": arena.match_rollup,
     "top_average_kills": arena.top_average_kills,
     "most_played_playlists": arena.most_played_playlists,

@@ -185,6 +185,27 @@ def player_team_stints(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).drop("_stint")
 
 
+def team_season_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wins, losses and win share per team and season, with each team's rank in its season.
+
+    Each game counts once (repeated rows dropped); postponed games without a
+    result count for neither side. Teams with the same win share share a
+    rank, and the next rank follows without a gap.
+    """
+    games = read_table(spark, tables_dir, "games").dropDuplicates(["game_id"])
+    decided = games.where(F.col("home_team_wins").isNotNull())
+    tg = team_games(decided).join(decided.select("game_id", "season"), "game_id")
+    standings = tg.groupBy("season", "team_id").agg(
+        F.sum("win").cast("long").alias("wins"),
+        F.sum(1 - F.col("win")).cast("long").alias("losses"),
+    )
+    share = (F.col("wins") / (F.col("wins") + F.col("losses"))).alias("win_share")
+    w = Window.partitionBy("season").orderBy(F.col("win_share").desc())
+    return standings.select("season", "team_id", "wins", "losses", share).withColumn(
+        "season_rank", F.dense_rank().over(w).cast("int")
+    )
+
+
 # Reference SQL (DuckDB) for the box-score jobs.
 GAME_DETAILS_DEDUPE_SQL = "SELECT DISTINCT * FROM game_details"
 
@@ -271,3 +292,18 @@ SELECT player_id, team_id, min(game_date_est) AS first_game_date, max(game_date_
   count(*) AS games
 FROM s GROUP BY player_id, sid, team_id
 """
+
+TEAM_SEASON_STANDINGS_SQL = """
+WITH g AS (SELECT DISTINCT ON (game_id) * FROM games),
+d AS (SELECT * FROM g WHERE home_team_wins IS NOT NULL),
+tg AS (
+  SELECT season, home_team_id AS team_id, CASE WHEN home_team_wins = 1 THEN 1 ELSE 0 END AS win FROM d
+  UNION ALL
+  SELECT season, visitor_team_id, CASE WHEN home_team_wins = 0 THEN 1 ELSE 0 END FROM d
+), s AS (
+  SELECT season, team_id, sum(win)::BIGINT AS wins, sum(1 - win)::BIGINT AS losses FROM tg GROUP BY season, team_id
+)
+SELECT season, team_id, wins, losses, wins / (wins + losses) AS win_share,
+  dense_rank() OVER (PARTITION BY season ORDER BY wins / (wins + losses) DESC)::INTEGER AS season_rank
+FROM s
+"""

@@ -12,4 +12,6 @@ def test_every_job_is_a_function_of_session_and_folder():
 
 def test_list_prints_job_names(capsys):
     assert main(["list"]) == 0
-    assert set(capsys.readouterr().out.split()) == set(JOBS)
+    lines = capsys.readouterr().out.splitlines()
+    assert {line.split()[0] for line in lines} == set(JOBS)
+    assert all(len(line.split()) > 1 for line in lines)

@@ -15,6 +15,7 @@ CASES = [
     (gm.longest_scoring_streak, gm.LONGEST_SCORING_STREAK_SQL),
     (gm.box_score_minutes, gm.BOX_SCORE_MINUTES_SQL),
     (gm.player_team_stints, gm.PLAYER_TEAM_STINTS_SQL),
+    (gm.team_season_standings, gm.TEAM_SEASON_STANDINGS_SQL),
     (ar.match_rollup, ar.MATCH_ROLLUP_SQL),
     (ar.top_average_kills, ar.TOP_AVERAGE_KILLS_SQL),
     (ar.most_played_playlists, ar.MOST_PLAYED_PLAYLISTS_SQL),
