@@ -2,8 +2,8 @@
 
 Parquet tables have no MERGE and no primary key, so upserts are written as a
 new version (anti-join plus union) and period loads overwrite only their own
-partition. Every writer returns a DataFrame read back from storage, which
-cuts the lineage of the written plan.
+partition. Jobs continue from what they stored (a table or a path read
+back), which cuts the lineage of the written plan.
 """
 
 from __future__ import annotations
@@ -41,12 +41,6 @@ def read_partition(
     )
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at a new path and return the stored table."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
