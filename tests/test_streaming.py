@@ -56,3 +56,25 @@ def test_unreadable_times_are_quarantined(spark, odd_dir, scratch):
     pattern = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
     expected = events.where(~F.coalesce(F.col("event_time").rlike(pattern), F.lit(False)))
     assert quarantined.count() == expected.count() > 0
+
+
+def test_late_rows_follow_the_watermark(spark, scratch):
+    base = os.path.join(scratch, "stream-late")
+    events_dir, out, ckpt = os.path.join(base, "events"), os.path.join(base, "out"), os.path.join(base, "ckpt")
+    batches = [
+        ["00:00:00", "00:05:00"],
+        ["01:00:00"],
+        ["01:00:05"],
+        ["00:01:00", "00:58:00"],  # 00:01 is behind the watermark; 00:58 still joins an open session
+        ["03:00:00"],
+    ]
+    for i, times in enumerate(batches):
+        rows = [
+            ("/", None, None, None, "h.example", "10.0.0.1", f"2023-01-01T{t}.000Z", dt.datetime(2023, 1, 1, 3, 0, i))
+            for t in times
+        ]
+        spark.createDataFrame(rows, WEB_EVENTS).write.mode("append").parquet(events_dir)
+        stream = spark.readStream.schema(WEB_EVENTS).parquet(events_dir)
+        start_session_job(stream, out, ckpt, trigger={"availableNow": True}).await_done()
+    got = sorted((r.session_time, r.event_count) for r in read_session_table(spark, out).collect())
+    assert got == [(dt.datetime(2023, 1, 1, 0, 0), 2), (dt.datetime(2023, 1, 1, 0, 58), 3)]
