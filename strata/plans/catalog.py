@@ -84,4 +84,5 @@ JOBS: dict[str, Job] = {
     "user_growth_accounting": web.user_growth_accounting,
     "daily_growth_summary": web.daily_growth_summary,
     "user_retention_cohorts": web.user_retention_cohorts,
+    "host_weekly_rollup": web.host_weekly_rollup,
 }

@@ -392,6 +392,19 @@ def daily_growth_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.groupBy("date", "state").agg(F.count(F.lit(1)).alias("users"))
 
 
+def host_weekly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host and week (starting Monday): hits and distinct signed-in visitors.
+
+    Distinct visitors of a week cannot be added up from daily distinct
+    counts, so they are counted from the hits themselves; the count is
+    combined per task before the shuffle, so a busy host stays cheap.
+    """
+    e = readable_events(_events(spark, tables_dir)).where(F.col("user_id").isNotNull())
+    return e.groupBy("host", F.trunc("event_day", "week").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("hits"), F.count_distinct("user_id").alias("visitors")
+    )
+
+
 # Days after the first active day at which retention is measured.
 RETENTION_DAYS = (1, 7, 14)
 
@@ -585,3 +598,8 @@ SELECT cohort_date,
   count(*) FILTER (WHERE off = 14) / count(*) FILTER (WHERE off = 0) AS share_d14
 FROM o GROUP BY cohort_date
 """
+
+HOST_WEEKLY_ROLLUP_SQL = f"""
+SELECT host, date_trunc('week', day)::DATE AS week_start, count(*) AS hits, count(DISTINCT user_id) AS visitors
+FROM ({_READABLE_EVENTS}) WHERE user_id IS NOT NULL GROUP BY host, date_trunc('week', day)
+"""

@@ -21,6 +21,7 @@ CASES = [
     (web.user_growth_accounting, web.USER_GROWTH_ACCOUNTING_SQL),
     (web.daily_growth_summary, web.DAILY_GROWTH_SUMMARY_SQL),
     (web.user_retention_cohorts, web.USER_RETENTION_COHORTS_SQL),
+    (web.host_weekly_rollup, web.HOST_WEEKLY_ROLLUP_SQL),
 ]
 
 
