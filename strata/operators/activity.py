@@ -17,22 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def null_safe_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], nullable: Sequence[str] | None = None
-) -> Column:
-    """Join condition on ``keys``; keys in ``nullable`` (default: all) match NULL to NULL.
-
-    Keys that are never NULL use plain equality, so a side already
-    partitioned or bucketed on them keeps that partitioning in the join.
-    """
-    nullable = keys if nullable is None else nullable
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k]) if k in nullable else left[k] == right[k]
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row first in ``order`` (each ascending, NULLs last).
 
@@ -147,11 +131,6 @@ def days_in_month(month_start: dt.date) -> int:
     return (nxt - month_start).days
 
 
-def set_day(array_col: Column, day_of_month: int, value: Column) -> Column:
-    """``array_col`` with the element at 1-based ``day_of_month`` replaced by ``value``."""
-    return F.transform(array_col, lambda x, i: F.when(i == day_of_month - 1, value).otherwise(x))
-
-
 def reduced_month_step(
     prev: DataFrame,
     day_metrics: DataFrame,
@@ -169,16 +148,19 @@ def reduced_month_step(
     """
     month_start = day.replace(day=1)
     n = days_in_month(month_start)
-    zeros = F.array_repeat(F.lit(0).cast("long"), n)
-    m = F.lit(month_start).cast("date")
-    p = prev.where(F.col(month_col) == m).alias("_p")
+    m = f"DATE'{month_start.isoformat()}'"
+    p = prev.where(F.expr(f"`{month_col}` = {m}")).alias("_p")
     t = day_metrics.alias("_t")
-    j = t.join(p, null_safe_on(t, p, keys), "left")
-    return j.select(
-        m.alias(month_col),
-        *[F.col(f"_t.{k}").alias(k) for k in keys],
+    on = " AND ".join(f"_t.`{k}` <=> _p.`{k}`" for k in keys)
+    j = t.join(p, F.expr(on), "left")
+    # SQL expression text keeps the daily plan to a few calls into the JVM.
+    zeros = f"array_repeat(CAST(0 AS BIGINT), {n})"
+    position = day.day - 1
+    return j.selectExpr(
+        f"{m} AS `{month_col}`",
+        *[f"_t.`{k}` AS `{k}`" for k in keys],
         *[
-            set_day(F.coalesce(F.col(f"_p.{c}"), zeros), day.day, F.col(f"_t.{c}").cast("long")).alias(c)
+            f"transform(coalesce(_p.`{c}`, {zeros}), (x, i) -> IF(i = {position}, CAST(_t.`{c}` AS BIGINT), x)) AS `{c}`"
             for c in metrics
         ],
     )
