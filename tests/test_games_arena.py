@@ -30,3 +30,20 @@ CASES = [
 def test_matches_sql(spark, request, which, query, sql):
     tables = request.getfixturevalue(which)
     assert_same(query(spark, tables), sql, tables)
+
+
+def test_grouping_keeps_real_nulls_apart_from_subtotals(spark):
+    rows = [(2020, 1, None, 10, "won"), (2020, 1, 7, 5, "lost")]
+    df = spark.createDataFrame(rows, "season INT, team_id BIGINT, player_id BIGINT, pts INT, outcome STRING")
+    got = {(r.grain, r.player_id): (r.games, r.total_points, r.total_wins) for r in gm.grain_summary(df).collect()}
+    assert got[("season_team_player", None)] == (1, 10, 1)
+    assert got[("season_team_player", 7)] == (1, 5, 0)
+    assert got[("team", None)] == (2, 15, 1)
+
+
+def test_rollup_does_not_multiply_kills_by_other_players_medals(spark):
+    matches = spark.createDataFrame([("m1", "map", "pl")], "match_id STRING, mapid STRING, playlist_id STRING")
+    details = spark.createDataFrame([("m1", "a", 3), ("m1", "b", 5)], "match_id STRING, player_gamertag STRING, player_total_kills INT")
+    medals = spark.createDataFrame([("m1", "a", 9, 1), ("m1", "b", 9, 2)], "match_id STRING, player_gamertag STRING, medal_id BIGINT, count INT")
+    got = {r.player_gamertag: (r.total_kills, r.total_medals) for r in ar.match_rollup_from_tables(matches, details, medals).collect()}
+    assert got == {"a": (3, 1), "b": (5, 2)}
