@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.timeparse import parse_utc_millis, utc_date_of_millis
@@ -418,9 +418,11 @@ def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     e = readable_events(_events(spark, tables_dir)).where(F.col("user_id").isNotNull())
     user_days = e.select("user_id", F.col("event_day").alias("day")).distinct()
-    firsts = user_days.groupBy("user_id").agg(F.min("day").alias("cohort_date"))
-    offsets = user_days.join(firsts, "user_id").select(
-        "user_id", "cohort_date", F.datediff("day", "cohort_date").alias("_offset")
+    # Each user's first day comes from a window over that user's few active days,
+    # so no separate aggregate has to be joined back.
+    first_day = F.min("day").over(Window.partitionBy("user_id"))
+    offsets = user_days.select(
+        "user_id", first_day.alias("cohort_date"), F.datediff("day", first_day).alias("_offset")
     )
     agg = offsets.groupBy("cohort_date").agg(
         F.count_if(F.col("_offset") == 0).alias("cohort_users"),
