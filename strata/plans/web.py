@@ -15,6 +15,7 @@ equivalents serve reports that only need the final state.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -95,7 +96,9 @@ def web_events_daily_load(spark: SparkSession, tables_dir: str, out_dir: str | N
     """
     out = out_dir or run_folder(spark, "web_events_daily_load")
     typed, bad = split_events(_events(spark, tables_dir))
-    bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    # Each load keeps its own quarantine folder, so a rerun into the same
+    # output adds to the audit trail instead of failing or replacing it.
+    bad.write.mode("errorifexists").parquet(f"{out}/quarantine/load={uuid.uuid4().hex}")
     overwrite_partitions(typed, f"{out}/web_events", ["event_date"])
     stored = spark.read.schema(f"{TYPED_EVENTS_SCHEMA}, event_date DATE").parquet(f"{out}/web_events")
     return stored.select(*TYPED_EVENT_COLUMNS)

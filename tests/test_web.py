@@ -44,3 +44,13 @@ def test_approx_visitors_within_error(spark, request, which):
     assert set(got) == {h for h, _ in exact}
     for host, n in exact:
         assert abs(got[host] - n) <= max(0.05 * n, 3), (host, got[host], n)
+
+
+def test_daily_load_rerun_replaces_days(spark, small_dir, scratch):
+    import os
+
+    out = os.path.join(scratch, "daily-load-rerun")
+    first = web.web_events_daily_load(spark, small_dir, out_dir=out).count()
+    again = web.web_events_daily_load(spark, small_dir, out_dir=out)
+    assert again.count() == first
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() > 0
