@@ -50,6 +50,46 @@ def table_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+# Allowed values of enumerated columns in the raw tables.
+VALUE_DOMAINS = {
+    "games": {"game_status_text": ["Final", "PPD"], "home_team_wins": [0, 1]},
+    "game_details": {"start_position": ["F", "C", "G"]},
+    "match_details": {"team_id": [0, 1], "did_win": [0, 1]},
+    "fire_calls": {"Priority": ["1", "2", "3", "A", "B", "C", "E", "I"]},
+}
+
+
+def domain_violations(df: DataFrame, table_name: str, domains: dict[str, list]) -> DataFrame:
+    """Per enumerated column: non-NULL values checked and how many fall outside the allowed set.
+
+    One aggregation over the table computes every column's counts at once.
+    """
+    aggs = []
+    for col, allowed in domains.items():
+        c = F.col(col)
+        aggs.append(F.count(c).alias(f"{col}__checked"))
+        aggs.append(count_where(c.isNotNull() & ~c.isin(allowed)).alias(f"{col}__outside"))
+    totals = df.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(col).alias("column_name"),
+            F.col(f"{col}__checked").alias("checked_rows"),
+            F.col(f"{col}__outside").alias("outside_domain"),
+        )
+        for col in domains
+    ]
+    return totals.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*rows)))
+
+
+def value_domain_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enumerated columns of the raw tables checked against their allowed values, one row per column."""
+    parts = [
+        domain_violations(read_table(spark, tables_dir, name), name, domains)
+        for name, domains in VALUE_DOMAINS.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def _audit_sql(name: str, keys: Sequence[str]) -> str:
     k = ", ".join(keys)
     not_null = " AND ".join(f"{c} IS NOT NULL" for c in keys)
@@ -65,3 +105,17 @@ def _audit_sql(name: str, keys: Sequence[str]) -> str:
 
 # Reference SQL (DuckDB) for the key audit: one subquery per measure and table.
 TABLE_KEY_AUDIT_SQL = "\nUNION ALL\n".join(_audit_sql(n, k) for n, k in NATURAL_KEYS.items())
+
+
+def _domain_sql(name: str, col: str, allowed: list) -> str:
+    values = ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in allowed)
+    return (
+        f"SELECT '{name}' AS table_name, '{col}' AS column_name, count({col}) AS checked_rows, "
+        f"count(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN ({values})) AS outside_domain FROM {name}"
+    )
+
+
+# Reference SQL (DuckDB) for the value-domain audit.
+VALUE_DOMAIN_AUDIT_SQL = "\nUNION ALL\n".join(
+    _domain_sql(n, c, a) for n, cols in VALUE_DOMAINS.items() for c, a in cols.items()
+)

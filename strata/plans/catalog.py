@@ -13,6 +13,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 JOBS: dict[str, Job] = {
     "customer_tier_history": customers.customer_tier_history,
     "table_key_audit": audit.table_key_audit,
+    "value_domain_audit": audit.value_domain_audit,
     "fire_calls_typed_load": fire_calls.fire_calls_typed_load,
     "call_type_profile": fire_calls.call_type_profile,
     "response_latency": fire_calls.response_latency,

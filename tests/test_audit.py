@@ -23,3 +23,19 @@ def test_key_violations_counts_each_kind(spark):
     df = spark.createDataFrame(rows, "k INT, k2 STRING, v INT")
     got = key_violations(df, ["k", "k2"], "t").collect()[0].asDict()
     assert got == {"table_name": "t", "null_key_rows": 1, "repeated_keys": 3, "conflicting_keys": 1}
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_value_domain_audit_matches_sql(spark, request, which):
+    from strata.plans.audit import VALUE_DOMAIN_AUDIT_SQL, value_domain_audit
+
+    tables = request.getfixturevalue(which)
+    assert assert_same(value_domain_audit(spark, tables), VALUE_DOMAIN_AUDIT_SQL, tables) == 6
+
+
+def test_domain_violations_counts_outside_values(spark):
+    from strata.plans.audit import domain_violations
+
+    df = spark.createDataFrame([("F",), ("X",), (None,), ("C",)], "pos STRING")
+    r = domain_violations(df, "t", {"pos": ["F", "C", "G"]}).collect()[0]
+    assert (r.table_name, r.column_name, r.checked_rows, r.outside_domain) == ("t", "pos", 3, 1)
