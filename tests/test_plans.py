@@ -44,3 +44,31 @@ def test_bitmask_needs_no_extra_join(spark, small_dir):
     tree = df._jdf.queryExecution().optimizedPlan().toString()
     # The only join is the device-dimension lookup that defines the activity rows.
     assert tree.count("Join ") == 1
+
+
+def test_season_load_reads_previous_season_from_buckets(spark, small_dir, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from strata.plans import players
+    from strata.sources.periodic import Bucketing, load_period
+
+    facts = players.player_facts(spark, small_dir)
+    staged = os.path.join(scratch, "players-staged")
+    players.season_rows(facts).write.parquet(staged)  # the load reads its season rows from a staged copy
+    rows = spark.read.parquet(staged)
+    path = os.path.join(scratch, "players-bucketed")
+    bucketing = Bucketing("player_name", 4, "plans_test", "players")
+    spark.sql("CREATE DATABASE IF NOT EXISTS plans_test")
+    plans = []
+
+    def build(prev, season):
+        out = players.season_step(prev, rows.where(F.col("season") == season), season)
+        plans.append(formatted(out))
+        return out
+
+    load_period(spark, path, players.SNAPSHOT_SCHEMA, "current_season", 2000, None, build, bucketing)
+    load_period(spark, path, players.SNAPSHOT_SCHEMA, "current_season", 2001, 2000, build, bucketing)
+    assert "Bucketed: true" in plans[-1]
+    assert plans[-1].count("Exchange (") == 1
