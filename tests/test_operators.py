@@ -185,3 +185,10 @@ def test_first_by_order_puts_nulls_last(spark):
     )
     got = {r.id: (r.browser, r.version, r.os) for r in first_by_order(df, ["id"], ["browser", "version", "os"]).collect()}
     assert got == {1: ("Chrome", 7, None), 2: (None, None, "z")}
+
+
+def test_gap_exactly_five_minutes_stays_in_session(spark):
+    rows = [("k", dt.datetime(2023, 1, 1, 0, 0, 0)), ("k", dt.datetime(2023, 1, 1, 0, 5, 0)), ("k", dt.datetime(2023, 1, 1, 0, 10, 1))]
+    df = spark.createDataFrame(rows, "k STRING, ts TIMESTAMP")
+    got = sorted(r.event_count for r in gap_sessions(df, ["k"], "ts", "5 minutes").collect())
+    assert got == [1, 2]
