@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.llm.decontamination import find_benchmark_passages
 from strata.llm.line_filter import drop_site_boilerplate
+from strata.llm.language_model import score_texts
 from strata.llm.near_copies import near_copies
 from strata.llm.packing import pack_documents
 from strata.llm.quality import classify_quality
+from strata.llm.repeated_passages import drop_repeated_passages
 from strata.llm.token_counts import count_tokens
 from strata.llm.vector_copies import vector_copies
 from strata.sources.tables import read_table
@@ -56,3 +58,13 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embedding vectors that are near copies of each other."""
     return vector_copies(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document under a model of the corpus."""
+    return score_texts(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is left without passages that occur elsewhere."""
+    return drop_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept")
