@@ -212,8 +212,14 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     runs = stored(
         long_texts.select("key", "text").mapInArrow(cut, ", ".join(f"{n} long" for n in names)), "stretches"
     )
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("times"), F.min("part").alias("low"), F.max("part").alias("high"))
-    shared = shared.where("times > 1").select("anchor", (F.col("low") == F.col("high")).alias("equal"))
+    # A stretch with more windows than its anchor fits into holds the anchor twice, and may repeat itself.
+    once_only = length - GRAM + 1
+    shared = runs.groupBy("anchor").agg(
+        F.count("*").alias("times"), F.min("part").alias("low"), F.max("part").alias("high"), F.max("windows").alias("longest")
+    )
+    shared = shared.where((F.col("times") > 1) | (F.col("longest") > once_only)).select(
+        "anchor", ((F.col("times") > 1) & (F.col("low") == F.col("high"))).alias("equal")
+    )
     hits = stored(runs.join(shared, "anchor"), "shared-stretches")
 
     example = F.min(F.struct("key", "size", "at", "windows")).alias("place")
