@@ -50,11 +50,15 @@ def anchors(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: text, first window, number of windows, anchor, hash of the bytes."""
+    """Runs of windows with one anchor.
+
+    Returns text, first window, number of windows, anchor, hash of the bytes,
+    and whether the run may hold a window twice.
+    """
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     starts, joined = np.cumsum(sizes) - sizes, b"".join(texts)
     if len(joined) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     anchor = anchors(np.frombuffer(joined, np.uint8), length)
     edge = np.zeros(len(anchor) + 1, np.int64)
     whole = sizes >= length
@@ -64,9 +68,13 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     differs = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | ~inside[:-1]))
     first = np.flatnonzero(inside & differs)
     last = np.flatnonzero(inside & np.concatenate((differs[1:] | ~inside[1:], [True])))
-    parts = [xxh64_intdigest(joined[a:b]) for a, b in zip(first.tolist(), (last + length).tolist())]
+    windows = last - first + 1
+    parts = [joined[a:b] for a, b in zip(first.tolist(), (last + length).tolist())]
+    # Bytes that all windows of a run share recur in it if one of its windows does.
+    loops = [n > length - GRAM + 1 or p.count(p[n - 1 : n + 15]) > 1 for n, p in zip(windows.tolist(), parts)]
+    keys = np.fromiter(map(xxh64_intdigest, parts), np.uint64, len(parts)).view(np.int64)
     text = np.searchsorted(starts, first, side="right") - 1
-    return text, first - starts[text], last - first + 1, anchor[first].view(np.int64), np.array(parts, np.uint64).view(np.int64)
+    return text, first - starts[text], windows, anchor[first].view(np.int64), keys, np.array(loops, np.int64)
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -180,7 +188,14 @@ def _count_windows(parts: DataFrame, length: int) -> DataFrame:
         cut, "anchor long, part long, n long, first int, window long"
     )
     repeated = windows.groupBy("window").agg(F.sum("n").alias("times")).where("times > 1")
-    return windows.join(repeated, "window").select("anchor", "part", "first", (F.col("first") + 1).alias("stop"))
+    places = windows.join(repeated, "window").groupBy("anchor", "part").agg(F.collect_set("first").alias("places"))
+
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anchors, parts, found = (c.to_pylist() for c in batch.columns)
+            yield _found_batch([(a, p, np.bincount(places) > 0) for a, p, places in zip(anchors, parts, found)])
+
+    return places.mapInArrow(join, FOUND)
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -199,25 +214,22 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     # Equal texts lose the same bytes, so spans belong to a text and not to a row.
     texts = texts.withColumn("key", F.xxhash64("text")).withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)))
-    names = ["key", "size", "at", "windows", "anchor", "part"]
+    names = ["key", "size", "at", "windows", "anchor", "part", "loops"]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, block in text_blocks(batches):
-            text, at, windows, anchor, part = stretches(block, length)
+            text, *found = stretches(block, length)
             sizes = np.fromiter(map(len, block), np.int64, len(block))
-            columns = [sizes[text], at, windows, anchor, part]
-            yield pa.RecordBatch.from_arrays([keys.take(pa.array(text)), *map(pa.array, columns)], names)
+            yield pa.RecordBatch.from_arrays([keys.take(pa.array(text)), *map(pa.array, [sizes[text], *found])], names)
 
     long_texts = texts.where(F.col("size") >= length)
     runs = stored(
         long_texts.select("key", "text").mapInArrow(cut, ", ".join(f"{n} long" for n in names)), "stretches"
     )
-    # A stretch with more windows than its anchor fits into holds the anchor twice, and may repeat itself.
-    once_only = length - GRAM + 1
     shared = runs.groupBy("anchor").agg(
-        F.count("*").alias("times"), F.min("part").alias("low"), F.max("part").alias("high"), F.max("windows").alias("longest")
+        F.count("*").alias("times"), F.min("part").alias("low"), F.max("part").alias("high"), F.max("loops").alias("loops")
     )
-    shared = shared.where((F.col("times") > 1) | (F.col("longest") > once_only)).select(
+    shared = shared.where("times > 1 or loops > 0").select(
         "anchor", ((F.col("times") > 1) & (F.col("low") == F.col("high"))).alias("equal")
     )
     hits = stored(runs.join(shared, "anchor"), "shared-stretches")
