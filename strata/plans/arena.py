@@ -158,7 +158,7 @@ def match_layout_size_report(
     """
     out = out_dir or run_folder(spark, "match_layout_size_report")
     rollup = match_rollup(spark, tables_dir, f"{out}/rollup")
-    rollup.write.mode("errorifexists").parquet(f"{out}/rollup_table")
+    rollup.write.mode("overwrite").parquet(f"{out}/rollup_table")
     # The stored rollup feeds three rewrites; keep it (spilling to disk if needed)
     # until they are done instead of decoding the Parquet files three times.
     base = spark.read.parquet(f"{out}/rollup_table").persist(StorageLevel.MEMORY_AND_DISK)

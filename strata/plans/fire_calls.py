@@ -59,8 +59,8 @@ def fire_calls_typed_load(spark: SparkSession, tables_dir: str, out_dir: str | N
     """
     out = out_dir or run_folder(spark, "fire_calls_typed_load")
     typed, bad = typed_fire_calls(_calls(spark, tables_dir))
-    bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    typed.write.mode("errorifexists").parquet(f"{out}/typed")
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    typed.write.mode("overwrite").parquet(f"{out}/typed")
     return spark.read.parquet(f"{out}/typed")
 
 

@@ -24,8 +24,8 @@ from strata.sources.tables import read_table
 from strata.sources.writers import overwrite_partitions, save_table
 
 LAST_SEASON = 2022
-# Buckets of each stored season of the cumulative table.
-SNAPSHOT_BUCKETS = 16
+# Buckets of each stored period: as many as the session has shuffle partitions.
+SNAPSHOT_BUCKETS = 0
 PROFILE = ["height", "college", "country", "draft_year", "draft_round", "draft_number"]
 STATS = ["season", "gp", "pts", "reb", "ast"]
 SNAPSHOT_SCHEMA = (
@@ -113,7 +113,7 @@ def players_cumulative_load(
     table = load_periods(
         spark, f"{out}/players", SNAPSHOT_SCHEMA, "current_season", "INT",
         range(first_season, last_season + 1), build,
-        Bucketing("player_name", buckets, run_database(out), "players") if buckets else None,
+        Bucketing("player_name", buckets, run_database(out), "players") if buckets is not None else None,
     )
     return table.select(*SNAPSHOT_COLUMNS)
 
@@ -189,7 +189,7 @@ def players_scd_incremental(spark: SparkSession, tables_dir: str, out_dir: str |
     facts = player_facts(spark, tables_dir)
     previous = LAST_SEASON - 1
     prev_path = f"{out}/players_scd/current_season={previous}"
-    scoring_history(facts, previous).drop("current_season").write.parquet(prev_path)
+    scoring_history(facts, previous).drop("current_season").write.mode("overwrite").parquet(prev_path)
     prev_history = spark.read.parquet(prev_path)
     advanced = scd2_increment(
         prev_history,
@@ -202,7 +202,7 @@ def players_scd_incremental(spark: SparkSession, tables_dir: str, out_dir: str |
         as_of_col="current_season",
     )
     new_path = f"{out}/players_scd/current_season={LAST_SEASON}"
-    advanced.drop("current_season").write.parquet(new_path)
+    advanced.drop("current_season").write.mode("overwrite").parquet(new_path)
     stored = spark.read.parquet(new_path).withColumn("current_season", F.lit(LAST_SEASON))
     return stored.select(
         "player_name", "scoring_class", "is_active", "start_season", "end_season", "current_season"

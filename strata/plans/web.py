@@ -31,7 +31,7 @@ from strata.operators.activity import (
 )
 from strata.operators.lifecycle import GROWTH_STATES, activity_states
 from strata.operators.sessions import gap_sessions
-from strata.sources.periodic import Bucketing, days, load_periods
+from strata.sources.periodic import Bucketing, days, load_periods, stored_before
 from strata.sources.storage import run_database, run_folder
 from strata.sources.tables import read_table
 from strata.sources.writers import overwrite_partitions, upsert
@@ -39,8 +39,8 @@ from strata.sources.writers import overwrite_partitions, upsert
 MONTH_START = dt.date(2023, 1, 1)
 MONTH_END = dt.date(2023, 1, 31)
 SESSION_GAP = "5 minutes"
-# Buckets of each stored day of the cumulative date-list tables.
-SNAPSHOT_BUCKETS = 16
+# Buckets of each stored period: as many as the session has shuffle partitions.
+SNAPSHOT_BUCKETS = 0
 DEVICE_ORDER = ["browser_type", "browser_version_major", "os_type", "device_type"]
 
 TYPED_EVENT_COLUMNS = [
@@ -165,7 +165,7 @@ def device_activity_datelist(
     table = load_periods(
         spark, f"{out}/user_devices_cumulated", DEVICE_DATELIST_SCHEMA, "date", "DATE",
         days(first_day, last_day), build,
-        Bucketing("user_id", buckets, run_database(out), "user_devices_cumulated") if buckets else None,
+        Bucketing("user_id", buckets, run_database(out), "user_devices_cumulated") if buckets is not None else None,
     )
     return table.select("user_id", "browser_type", "device_activity_datelist", "date")
 
@@ -249,7 +249,7 @@ def host_activity_datelist(
 
     table = load_periods(
         spark, f"{out}/hosts_cumulated", HOST_DATELIST_SCHEMA, "date", "DATE", days(first_day, last_day), build,
-        Bucketing("host", buckets, run_database(out), "hosts_cumulated") if buckets else None,
+        Bucketing("host", buckets, run_database(out), "hosts_cumulated") if buckets is not None else None,
     )
     return table.select("host", "host_activity_datelist", "date")
 
@@ -272,18 +272,23 @@ def host_activity_reduced(
 ) -> DataFrame:
     """Monthly per-host arrays of daily hits and visitors, upserted one day at a time.
 
-    Each day's load writes a new version of the table: the previous version
-    with the rows of that day's active hosts replaced. Setting a day's array
-    position (rather than adding to it) makes a rerun of the day harmless.
+    Each day's load writes the table as of that day from the table as of the
+    day before, so a rerun replaces the day, hosts that vanished from it
+    included.
     """
     out = out_dir or run_folder(spark, "host_activity_reduced")
     staged = _stage_by_day(host_daily_metrics(_events(spark, tables_dir)), f"{out}/host_daily", "day")
-    state = spark.createDataFrame([], REDUCED_SCHEMA)
-    for i, day in enumerate(days(first_day, last_day)):
+    versions = f"{out}/host_activity_reduced"
+    previous = stored_before(spark, versions, "as_of", first_day)
+    if previous is None:
+        state = spark.createDataFrame([], REDUCED_SCHEMA)
+    else:
+        state = spark.read.schema(REDUCED_SCHEMA).parquet(f"{versions}/as_of={previous}")
+    for day in days(first_day, last_day):
         today = staged.where(F.col("day") == F.lit(day)).drop("day")
         changed = reduced_month_step(state, today, ["host"], day, ["hit_array", "unique_visitors"])
-        version = f"{out}/host_activity_reduced/v{i:04d}"
-        upsert(state, changed, ["month_start", "host"]).write.mode("errorifexists").parquet(version)
+        version = f"{versions}/as_of={day}"
+        upsert(state, changed, ["month_start", "host"]).write.mode("overwrite").parquet(version)
         state = spark.read.schema(REDUCED_SCHEMA).parquet(version)
     return state
 
@@ -408,6 +413,35 @@ def host_weekly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def host_referrer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, the hits and share of hits that each referring domain sends.
+
+    Hits without a referrer are "(direct)", referrers without a domain "(other)".
+    """
+    referrer = F.col("referrer")
+    authority = F.regexp_extract(referrer, r"(?s)^[A-Za-z0-9+.-]+://([^/?#]*)", 1)
+    domain = F.lower(F.regexp_replace(F.regexp_replace(authority, r"(?s)^.*@", ""), r":[0-9]*$", ""))
+    source = F.when(referrer.isNull() | (referrer == "-"), "(direct)").when(domain == "", "(other)").otherwise(domain)
+    hits = _events(spark, tables_dir).groupBy("host", source.alias("referrer_domain")).agg(F.count("*").alias("hits"))
+    return hits.withColumn("share", F.col("hits") / F.sum("hits").over(Window.partitionBy("host")))
+
+
+def user_browser_changes(spark: SparkSession, tables_dir: str, second_half: dt.date = dt.date(2023, 1, 16)) -> DataFrame:
+    """Per signed-in user, the browsers kept, gained and dropped from ``second_half`` on."""
+    days_used = device_daily_activity(spark, tables_dir)
+    late = F.col("activity_date") >= F.lit(second_half)
+    halves = days_used.groupBy("user_id").agg(
+        F.collect_set(F.when(~late, F.col("browser_type"))).alias("first"),
+        F.collect_set(F.when(late, F.col("browser_type"))).alias("second"),
+    )
+    return halves.select(
+        "user_id",
+        F.array_sort(F.array_intersect("first", "second")).alias("kept"),
+        F.array_sort(F.array_except("second", "first")).alias("gained"),
+        F.array_sort(F.array_except("first", "second")).alias("dropped"),
+    )
+
+
 # Days after the first active day at which retention is measured.
 RETENTION_DAYS = (1, 7, 14)
 
@@ -417,13 +451,15 @@ def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A user's cohort is their first day with a readable event. For each cohort:
     cohort_users, and for N in 1, 7 and 14 the users active again exactly N
-    days later (retained_dN) and their share of the cohort (share_dN).
+    days later (retained_dN) and their share of the cohort (share_dN), both
+    NULL if that day lies behind the last day in the data.
     """
     e = readable_events(_events(spark, tables_dir)).where(F.col("user_id").isNotNull())
     user_days = e.select("user_id", F.col("event_day").alias("day")).distinct()
     # Each user's first day comes from a window over that user's few active days,
     # so no separate aggregate has to be joined back.
     first_day = F.min("day").over(Window.partitionBy("user_id"))
+    last_day = user_days.agg(F.max("day")).first()[0]
     offsets = user_days.select(
         "user_id", first_day.alias("cohort_date"), F.datediff("day", first_day).alias("_offset")
     )
@@ -431,6 +467,9 @@ def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("_offset") == 0).alias("cohort_users"),
         *[F.count_if(F.col("_offset") == n).alias(f"retained_d{n}") for n in RETENTION_DAYS],
     )
+    for n in RETENTION_DAYS:
+        observed = F.date_add("cohort_date", n) <= F.lit(last_day)
+        agg = agg.withColumn(f"retained_d{n}", F.when(observed, F.col(f"retained_d{n}")))
     return agg.select(
         "cohort_date",
         "cohort_users",
@@ -592,16 +631,17 @@ SELECT date, state, count(*) AS users FROM ({USER_GROWTH_ACCOUNTING_SQL}) GROUP
 USER_RETENTION_COHORTS_SQL = f"""
 WITH d AS (SELECT DISTINCT user_id, day FROM ({_READABLE_EVENTS}) WHERE user_id IS NOT NULL),
 f AS (SELECT user_id, min(day) AS cohort_date FROM d GROUP BY user_id),
-o AS (SELECT d.user_id, f.cohort_date, d.day - f.cohort_date AS off FROM d JOIN f USING (user_id))
-SELECT cohort_date,
-  count(*) FILTER (WHERE off = 0) AS cohort_users,
-  count(*) FILTER (WHERE off = 1) AS retained_d1,
-  count(*) FILTER (WHERE off = 7) AS retained_d7,
-  count(*) FILTER (WHERE off = 14) AS retained_d14,
-  count(*) FILTER (WHERE off = 1) / count(*) FILTER (WHERE off = 0) AS share_d1,
-  count(*) FILTER (WHERE off = 7) / count(*) FILTER (WHERE off = 0) AS share_d7,
-  count(*) FILTER (WHERE off = 14) / count(*) FILTER (WHERE off = 0) AS share_d14
-FROM o GROUP BY cohort_date
+o AS (SELECT d.user_id, f.cohort_date, d.day - f.cohort_date AS off FROM d JOIN f USING (user_id)),
+r AS (
+  SELECT cohort_date, count(*) FILTER (WHERE off = 0) AS cohort_users,
+    CASE WHEN cohort_date + 1 <= (SELECT max(day) FROM d) THEN count(*) FILTER (WHERE off = 1) END AS retained_d1,
+    CASE WHEN cohort_date + 7 <= (SELECT max(day) FROM d) THEN count(*) FILTER (WHERE off = 7) END AS retained_d7,
+    CASE WHEN cohort_date + 14 <= (SELECT max(day) FROM d) THEN count(*) FILTER (WHERE off = 14) END AS retained_d14
+  FROM o GROUP BY cohort_date
+)
+SELECT *, retained_d1 / cohort_users AS share_d1, retained_d7 / cohort_users AS share_d7,
+  retained_d14 / cohort_users AS share_d14
+FROM r
 """
 
 HOST_WEEKLY_ROLLUP_SQL = f"""

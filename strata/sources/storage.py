@@ -9,6 +9,7 @@ overwrite the same files, and nothing is ever deleted.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,4 +37,4 @@ def run_database(folder: str) -> str:
     Catalog tables of one run live in their own database, so two runs of a
     job in one session never replace each other's tables.
     """
-    return "strata_" + folder.rstrip("/").rsplit("/", 1)[-1][:16]
+    return "strata_" + hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:32]

@@ -18,9 +18,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
     A rerun of one period therefore replaces that period and leaves the rest alone.
+    Rows are gathered by partition first, so that a partition gets a few files
+    and not one per task; large partitions are still split.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -54,15 +57,14 @@ def save_table(
 ) -> str:
     """Register ``df`` as an external catalog table stored at ``path``.
 
-    Dropping an external table never removes its files, so replacing the
-    catalog entry is safe; the data of each run lives in its own folder.
+    A table stored at the same place before is replaced.
     """
     spark = df.sparkSession
     name = f"`{database}`.`{table}`" if database else f"`{table}`"
     if database:
         _ensure_database(spark, database)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer = df.write.format("parquet").option("path", path)
+    writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.saveAsTable(name)
@@ -124,7 +126,8 @@ def bucketed_table(
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     (
         df.repartition(buckets, key)
-        .write.format("parquet")
+        .write.mode("overwrite")
+        .format("parquet")
         .option("path", path)
         .bucketBy(buckets, key)
         .sortBy(key)
@@ -143,7 +146,7 @@ def sorted_write(df: DataFrame, path: str, partitions: int, sort_cols: Sequence[
     (
         df.repartitionByRange(partitions, *sort_cols)
         .sortWithinPartitions(*sort_cols)
-        .write.mode("errorifexists")
+        .write.mode("overwrite")
         .parquet(path)
     )
 
