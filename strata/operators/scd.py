@@ -148,6 +148,7 @@ def scd2_increment(
     end_col: str = "end",
     as_of_col: str = "as_of",
     carry: Sequence[str] = (),
+    active_col: str | None = None,
 ) -> DataFrame:
     """Advance a type-2 history valid as of ``period - 1`` to ``period``.
 
@@ -160,6 +161,10 @@ def scd2_increment(
 
     ``carry`` names descriptive columns (not tracked) that new rows take from
     the snapshot and old rows keep.
+
+    With ``active_col`` (one of ``tracked``), ``snapshot`` holds only the keys
+    active in ``period``: an absent key goes on with its last values and the
+    flag off.
     """
     prev = period - 1
     hist_cols = [*keys, *carry, *tracked, start_col, end_col]
@@ -172,6 +177,11 @@ def scd2_increment(
     )
     n = snapshot.select(*keys, F.struct(*[F.col(c) for c in [*carry, *tracked]]).alias("_new"))
     joined = o.join(n, on=list(keys), how="full")
+    if active_col is not None:
+        idle = F.struct(
+            *[(F.lit(False) if c == active_col else F.col(f"_old.{c}")).alias(c) for c in [*carry, *tracked]]
+        )
+        joined = joined.withColumn("_new", F.coalesce(F.col("_new"), idle))
 
     unchanged = _same([F.col(f"_old.{t}") for t in tracked], [F.col(f"_new.{t}") for t in tracked])
     old_fields = [F.col(f"_old.{c}").alias(c) for c in [*carry, *tracked]]

@@ -21,25 +21,27 @@ from strata.sources.tables import read_table
 def key_violations(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:
     """One row: ``null_key_rows``, ``repeated_keys`` and ``conflicting_keys`` of ``df`` on ``keys``.
 
-    One aggregation per key: its row count and the smallest and largest whole
-    row. A key's rows are all identical exactly when those two rows are equal
-    (NULL equals NULL), so no second pass over distinct rows is needed, and
-    the aggregation combines a very frequent key on the map side.
+    Rows are first counted by key alone, which combines a very frequent key on
+    the map side. Whole rows are compared only for keys that repeat.
     """
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    row = F.struct(*[F.col(c) for c in df.columns])
-    per_key = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(row).alias("_lo"),
-        F.max(row).alias("_hi"),
-        F.max(null_key).alias("_null_key"),
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = per_key.where(~null_key & (F.col("_rows") > 1))
+    counts = per_key.agg(
+        F.coalesce(F.sum(F.when(null_key, F.col("_rows"))), F.lit(0)).cast("long").alias("null_key_rows"),
+        count_where(~null_key & (F.col("_rows") > 1)).alias("repeated_keys"),
+        F.lit(0).cast("long").alias("conflicting_keys"),
+    )
+    variants = df.join(repeated.select(*keys), list(keys), "left_semi").distinct().groupBy(*keys).count()
+    conflicts = variants.agg(
+        F.lit(0).cast("long").alias("null_key_rows"),
+        F.lit(0).cast("long").alias("repeated_keys"),
+        count_where(F.col("count") > 1).alias("conflicting_keys"),
+    )
+    measures = ["null_key_rows", "repeated_keys", "conflicting_keys"]
+    return counts.unionByName(conflicts).agg(
+        F.lit(table_name).alias("table_name"), *[F.sum(m).alias(m) for m in measures]
     )
-    conflicting = ~F.col("_lo").eqNullSafe(F.col("_hi"))
-    return per_key.agg(
-        F.coalesce(F.sum(F.when(F.col("_null_key"), F.col("_rows"))), F.lit(0)).cast("long").alias("null_key_rows"),
-        count_where(~F.col("_null_key") & (F.col("_rows") > 1)).alias("repeated_keys"),
-        count_where(~F.col("_null_key") & conflicting).alias("conflicting_keys"),
-    ).select(F.lit(table_name).alias("table_name"), "null_key_rows", "repeated_keys", "conflicting_keys")
 
 
 def table_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,7 +71,10 @@ def call_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def response_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seconds from receipt to response for every dispatched unit, slowest first (0 if unknown)."""
+    """Seconds from receipt to response for every dispatched unit, slowest first (0 if unknown).
+
+    Equal times are ordered by call and unit, so that many of them can be sorted by several tasks.
+    """
     calls = _calls(spark, tables_dir)
     received = parse_local_timestamp(F.col("ReceivedDtTm"), US_DATETIME_12H)
     responded = parse_local_timestamp(F.col("ResponseDtTm"), US_DATETIME_12H)
@@ -83,7 +86,7 @@ def response_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ReceivedDtTm",
         "ResponseDtTm",
         seconds.alias("response_seconds"),
-    ).orderBy(F.col("response_seconds").desc())
+    ).orderBy(F.col("response_seconds").desc(), "CallNumber", "UnitSequenceInCallDispatch")
 
 
 def call_years(spark: SparkSession, tables_dir: str) -> DataFrame:

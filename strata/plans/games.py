@@ -123,12 +123,14 @@ def team_games(games: DataFrame) -> DataFrame:
     home = games.select(
         F.col("home_team_id").alias("team_id"),
         "game_id",
+        "season",
         "game_date_est",
         F.when(F.col("home_team_wins") == 1, 1).otherwise(0).alias("win"),
     )
     away = games.select(
         F.col("visitor_team_id").alias("team_id"),
         "game_id",
+        "season",
         "game_date_est",
         F.when(F.col("home_team_wins") == 0, 1).otherwise(0).alias("win"),
     )
@@ -194,8 +196,7 @@ def team_season_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     games = read_table(spark, tables_dir, "games").dropDuplicates(["game_id"])
     decided = games.where(F.col("home_team_wins").isNotNull())
-    tg = team_games(decided).join(decided.select("game_id", "season"), "game_id")
-    standings = tg.groupBy("season", "team_id").agg(
+    standings = team_games(decided).groupBy("season", "team_id").agg(
         F.sum("win").cast("long").alias("wins"),
         F.sum(1 - F.col("win")).cast("long").alias("losses"),
     )

@@ -18,7 +18,7 @@ from strata.functions.tiers import SCORING_CUTS, SCORING_LABELS, classify_tier
 from strata.operators.cumulative import cumulate_backfill, cumulate_step, nest_items, unnest_history
 from strata.operators.lifecycle import activity_states
 from strata.operators.scd import scd2_from_activity, scd2_increment
-from strata.sources.periodic import Bucketing, load_periods
+from strata.sources.periodic import Bucketing, load_periods, store_version, version_before
 from strata.sources.storage import run_database, run_folder
 from strata.sources.tables import read_table
 from strata.sources.writers import overwrite_partitions, save_table
@@ -172,41 +172,38 @@ def players_scd_backfill(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.table(name)
 
 
-def season_snapshot_state(facts: DataFrame, season: int) -> DataFrame:
-    """Per player debuted by ``season``: the latest scoring class and whether the player played in it."""
-    f = facts.where(F.col("season") <= season)
-    latest = f.groupBy("player_name").agg(F.max_by(F.struct("season", "pts"), "season").alias("_l"))
-    return latest.select(
-        "player_name",
-        scoring_class(F.col("_l.pts")).alias("scoring_class"),
-        (F.col("_l.season") == season).alias("is_active"),
-    )
-
+def players_scd_incremental(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    season: int = LAST_SEASON,
+    history: DataFrame | None = None,
+) -> DataFrame:
+    """Advance the scoring history by one season from its open rows and that season's facts.
 
-def players_scd_incremental(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Advance the scoring history from the previous season to the last using only its open rows."""
-    out = out_dir or run_folder(spark, "players_scd_incremental")
+    It starts from ``history`` (valid as of the season before), else from the
+    version stored in ``out_dir``. Older facts are read only where there is
+    neither, to make the first version.
+    """
+    path = f"{out_dir or run_folder(spark, 'players_scd_incremental')}/players_scd_versions"
     facts = player_facts(spark, tables_dir)
-    previous = LAST_SEASON - 1
-    prev_path = f"{out}/players_scd/current_season={previous}"
-    scoring_history(facts, previous).drop("current_season").write.mode("overwrite").parquet(prev_path)
-    prev_history = spark.read.parquet(prev_path)
+    if history is None:
+        history = version_before(
+            spark, path, "current_season", season, lambda: scoring_history(facts, season - 1)
+        )
+    played = season_classes(facts.where(F.col("season") == season), season)
     advanced = scd2_increment(
-        prev_history,
-        season_snapshot_state(facts, LAST_SEASON),
+        history,
+        played.withColumn("is_active", F.lit(True)),
         keys=["player_name"],
         tracked=["scoring_class", "is_active"],
-        period=LAST_SEASON,
+        period=season,
         start_col="start_season",
         end_col="end_season",
         as_of_col="current_season",
+        active_col="is_active",
     )
-    new_path = f"{out}/players_scd/current_season={LAST_SEASON}"
-    advanced.drop("current_season").write.mode("overwrite").parquet(new_path)
-    stored = spark.read.parquet(new_path).withColumn("current_season", F.lit(LAST_SEASON))
-    return stored.select(
-        "player_name", "scoring_class", "is_active", "start_season", "end_season", "current_season"
-    )
+    return store_version(advanced, path, "current_season", season)
 
 
 def snapshot_as_of(facts: DataFrame, season: int) -> DataFrame:

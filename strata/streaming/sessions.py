@@ -15,6 +15,7 @@ replay never double counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,10 @@ from strata.sources.schemas import WEB_EVENTS
 from strata.sources.tables import table_path
 
 SESSION_KEYS = ["ip", "host", "session_time"]
+JSON_EVENT = (
+    "url STRING, referrer STRING, user_id DECIMAL(20,0), device_id DECIMAL(20,0), host STRING, ip STRING, "
+    "event_time STRING"
+)
 SESSION_SCHEMA = "ip STRING, host STRING, session_time TIMESTAMP, event_count BIGINT"
 
 
@@ -88,11 +93,20 @@ def kafka_event_stream(
     )
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    payload = "url STRING, referrer STRING, user_id DECIMAL(20,0), device_id DECIMAL(20,0), host STRING, ip STRING, event_time STRING"
-    decoded = reader.load().select(
-        F.from_json(F.col("value").cast("string"), payload).alias("e"), F.col("timestamp").alias("ingested_at")
+    return decode_json_events(reader.load())
+
+
+def decode_json_events(messages: DataFrame) -> DataFrame:
+    """Web events from messages with a JSON record in ``value`` and their arrival in ``timestamp``.
+
+    ``payload`` keeps each record as received. A record that is not valid JSON
+    gives an event without a time, so the session job quarantines it with its payload.
+    """
+    payload = F.col("value").cast("string")
+    decoded = messages.select(
+        F.from_json(payload, JSON_EVENT).alias("e"), F.col("timestamp").alias("ingested_at"), payload.alias("payload")
     )
-    return decoded.select("e.*", "ingested_at")
+    return decoded.select("e.*", "ingested_at", "payload")
 
 
 def jdbc_batch_writer(url: str, table: str, properties: dict[str, str]):
@@ -124,7 +138,9 @@ def stream_sessions(events: DataFrame, watermark: str = "15 seconds", gap: str =
     return session_counts(watermarked, ["ip", "host"], "event_ts", gap, F.col("url"))
 
 
-def _write_batch(table: str):
+def parquet_batch_writer(table: str):
+    """A ``foreachBatch`` function writing each micro-batch to its own folder of a Parquet table."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
@@ -138,12 +154,15 @@ def start_session_job(
     watermark: str = "15 seconds",
     gap: str = "5 minutes",
     trigger: dict | None = None,
+    sink: Callable[[DataFrame, int], None] | None = None,
 ) -> SessionJob:
     """Start the session and quarantine queries over a stream of raw web events.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"processingTime": "10 seconds"}``, or ``{"availableNow": True}`` to
-    process what is there and stop).
+    process what is there and stop). ``sink`` receives each micro-batch of
+    closed sessions with its id, for example ``jdbc_batch_writer(...)``; without
+    it they go to the session table in ``out_dir``.
     """
     good, bad = decode(events)
     trig = trigger or {"processingTime": "10 seconds"}
@@ -157,7 +176,7 @@ def start_session_job(
     )
     sessions = (
         stream_sessions(good, watermark, gap)
-        .writeStream.foreachBatch(_write_batch(f"{out_dir}/sessions"))
+        .writeStream.foreachBatch(sink or parquet_batch_writer(f"{out_dir}/sessions"))
         .option("checkpointLocation", f"{checkpoint_dir}/sessions")
         .outputMode("append")
         .trigger(**trig)

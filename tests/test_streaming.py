@@ -1,6 +1,7 @@
 """The streaming session job: equal to batch sessions, and safe across a restart."""
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from strata.plans.web import sessions
 from strata.sources.schemas import WEB_EVENTS
 from strata.sources.tables import read_table
-from strata.streaming.sessions import read_session_table, start_session_job
+from strata.streaming.sessions import decode_json_events, read_session_table, start_session_job
 
 
 def _run(spark, events_dir, marker_dir, out, ckpt):
@@ -78,3 +79,24 @@ def test_late_rows_follow_the_watermark(spark, scratch):
         start_session_job(stream, out, ckpt, trigger={"availableNow": True}).await_done()
     got = sorted((r.session_time, r.event_count) for r in read_session_table(spark, out).collect())
     assert got == [(dt.datetime(2023, 1, 1, 0, 0), 2), (dt.datetime(2023, 1, 1, 0, 58), 3)]
+
+
+def test_json_events_reach_the_given_sink_and_broken_ones_keep_their_payload(spark, tmp_path):
+    def record(time):
+        return json.dumps({"url": "/", "host": "h.example", "ip": "10.0.0.1", "event_time": f"2023-01-01T{time}.000Z"})
+
+    # Made-up records; the second is deliberately cut off.
+    broken = '{"url": "/", "host": "h.exa'
+    (tmp_path / "in").mkdir()
+    seen = []
+    for i, lines in enumerate([[record("00:00:00"), broken, record("00:01:00")], [record("02:00:00")]]):
+        (tmp_path / "in" / f"{i}.json").write_text("\n".join(lines))
+        messages = spark.readStream.text(str(tmp_path / "in")).withColumn("timestamp", F.current_timestamp())
+        start_session_job(
+            decode_json_events(messages), str(tmp_path / "out"), str(tmp_path / "ckpt"), trigger={"availableNow": True},
+            sink=lambda batch, batch_id: seen.extend(batch.collect()),
+        ).await_done()
+    assert [(r.ip, r.session_time, r.event_count) for r in seen] == [("10.0.0.1", dt.datetime(2023, 1, 1), 2)]
+    bad = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
+    assert [(r.payload, r.event_time) for r in bad] == [(broken, None)]
+    assert not (tmp_path / "out" / "sessions").exists()
