@@ -70,7 +70,8 @@ def insult_words(docs: DataFrame, labels: DataFrame, rows: int = 20_000, most: i
     """
     marked = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = marked.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
+    # At most ``rows`` ids go to every worker, so that no text is shuffled.
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     words = texts.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
     found = words.where("word <> ''").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
     least = max(3, (chosen.agg(F.sum("toxic")).first()[0] or 0) // 200)
@@ -177,7 +178,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 10_000)
             words = [features(p, d)[0].astype("<i4").tobytes() for p, d in found]
             yield pa.RecordBatch.from_arrays([pa.array([bytes(p) for p, _ in found]), pa.array(words)], ["votes", "words"])
 
-    texts = columns.join(chosen, "doc_id").mapInArrow(read, "votes binary, words binary")
+    texts = columns.join(F.broadcast(chosen), "doc_id").mapInArrow(read, "votes binary, words binary")
     rows = [
         (tuple(r["votes"]), np.frombuffer(r["words"], "<i4").astype(np.int64), posterior[tuple(r["votes"])])
         for r in texts.toLocalIterator()
