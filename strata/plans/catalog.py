@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import actors, arena, audit, customers, fire_calls, flights, games, players, web
+from strata.streaming import messages
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -25,6 +26,8 @@ JOBS: dict[str, Job] = {
     "busiest_call_weeks_2018": fire_calls.busiest_call_weeks_2018,
     "neighborhood_response_profile": fire_calls.neighborhood_response_profile,
     "city_call_type_totals": fire_calls.city_call_type_totals,
+    "daily_peak_units_en_route": fire_calls.daily_peak_units_en_route,
+    "fire_calls_csv_exchange": fire_calls.fire_calls_csv_exchange,
     "flight_date_repair": flights.flight_date_repair,
     "long_routes": flights.long_routes,
     "route_delays": flights.route_delays,
@@ -67,6 +70,7 @@ JOBS: dict[str, Job] = {
     "actors_cumulative_backfill": actors.actors_cumulative_backfill,
     "actors_scd_backfill": actors.actors_scd_backfill,
     "actors_scd_incremental": actors.actors_scd_incremental,
+    "actor_separation": actors.actor_separation,
     "web_events_daily_load": web.web_events_daily_load,
     "devices_dimension_clean": web.devices_dimension_clean,
     "device_daily_activity": web.device_daily_activity,
@@ -86,4 +90,9 @@ JOBS: dict[str, Job] = {
     "daily_growth_summary": web.daily_growth_summary,
     "user_retention_cohorts": web.user_retention_cohorts,
     "host_weekly_rollup": web.host_weekly_rollup,
+    "host_referrer_profile": web.host_referrer_profile,
+    "user_browser_changes": web.user_browser_changes,
+    "host_signup_funnel": web.host_signup_funnel,
+    "web_events_arrival_load": web.web_events_arrival_load,
+    "event_message_ingest": messages.event_message_ingest,
 }

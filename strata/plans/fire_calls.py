@@ -8,11 +8,12 @@ place and period.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.timeparse import US_DATE, US_DATETIME_12H, parse_date, parse_local_timestamp
 from strata.operators.reports import period_counts, value_counts
+from strata.sources.delimited import load_delimited, write_delimited
 from strata.sources.storage import run_folder
 from strata.sources.tables import read_table
 
@@ -150,6 +151,43 @@ def city_call_type_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.orderBy(F.col("City").asc_nulls_last(), F.col("calls").desc())
 
 
+def peak_overlap(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """Per day, the most intervals open at one moment and the earliest such moment.
+
+    An interval holds its start but not its end. Each is cut at midnights, so
+    every day is counted on its own, from at most one row per moment.
+    """
+    last_day = F.to_date(F.col(end) - F.expr("INTERVAL '0.000001' SECOND"))
+    days = intervals.where(F.col(end) > F.col(start)).withColumn("day", F.explode(F.sequence(F.to_date(start), last_day)))
+    midnight, next_midnight = (F.expr(f"cast({d} as timestamp_ntz)") for d in ("day", "date_add(day, 1)"))
+    opened = F.struct(F.greatest(F.col(start), midnight).alias("moment"), F.lit(1).alias("change"))
+    closed = F.struct(F.least(F.col(end), next_midnight).alias("moment"), F.lit(-1).alias("change"))
+    changes = days.select("day", F.inline(F.array(opened, closed))).groupBy("day", "moment").agg(F.sum("change").alias("change"))
+    so_far = Window.partitionBy("day").orderBy("moment").rowsBetween(Window.unboundedPreceding, 0)
+    open_now = changes.withColumn("less", -F.sum("change").over(so_far))
+    best = open_now.groupBy("day").agg(F.min(F.struct("less", "moment")).alias("best"))
+    return best.select("day", (-F.col("best.less")).alias("peak"), F.col("best.moment").alias("peak_at"))
+
+
+def daily_peak_units_en_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the most units on their way at the same moment, and when that was first reached."""
+    calls = _calls(spark, tables_dir).dropDuplicates(["CallNumber", "UnitSequenceInCallDispatch"])
+    trips = calls.select(
+        parse_local_timestamp(F.col("ReceivedDtTm"), US_DATETIME_12H).alias("received_at"),
+        parse_local_timestamp(F.col("ResponseDtTm"), US_DATETIME_12H).alias("response_at"),
+    )
+    peaks = peak_overlap(trips, "received_at", "response_at")
+    return peaks.select(F.col("day").alias("call_day"), F.col("peak").alias("peak_units"), "peak_at")
+
+
+def fire_calls_csv_exchange(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the call log as delimited text files and return what loading them gives."""
+    out = out_dir or run_folder(spark, "fire_calls_csv_exchange")
+    calls = _calls(spark, tables_dir)
+    write_delimited(calls, f"{out}/fire_calls")
+    return load_delimited(spark, f"{out}/fire_calls", calls.schema)
+
+
 # Reference SQL (DuckDB) for the call reports.
 _US_TS = "'%m/%d/%Y %I:%M:%S %p'"
 
@@ -220,3 +258,21 @@ CITY_CALL_TYPE_TOTALS_SQL = """
 SELECT City, CallType, count(*) AS calls FROM fire_calls
 GROUP BY City, CallType ORDER BY City NULLS LAST, calls DESC
 """
+
+DAILY_PEAK_UNITS_EN_ROUTE_SQL = f"""
+WITH u AS (
+  SELECT DISTINCT CallNumber, UnitSequenceInCallDispatch,
+    try_strptime(ReceivedDtTm, {_US_TS}) AS a, try_strptime(ResponseDtTm, {_US_TS}) AS b FROM fire_calls
+), d AS (
+  SELECT a, b, unnest(generate_series(a::DATE, (b - INTERVAL 1 SECOND)::DATE, INTERVAL 1 DAY))::DATE AS call_day
+  FROM u WHERE b > a
+), m AS (SELECT DISTINCT call_day, greatest(a, call_day::TIMESTAMP) AS moment FROM d),
+n AS (
+  SELECT m.call_day, m.moment, count(*) AS units
+  FROM m JOIN d ON d.call_day = m.call_day AND d.a <= m.moment AND d.b > m.moment GROUP BY m.call_day, m.moment
+)
+SELECT call_day, units AS peak_units, moment AS peak_at FROM n
+QUALIFY row_number() OVER (PARTITION BY call_day ORDER BY units DESC, moment) = 1
+"""
+
+FIRE_CALLS_CSV_EXCHANGE_SQL = "SELECT * FROM fire_calls"

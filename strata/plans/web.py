@@ -442,6 +442,68 @@ def user_browser_changes(spark: SparkSession, tables_dir: str, second_half: dt.d
     )
 
 
+def host_signup_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, the sessions that reach the home page, then pricing, then sign-up.
+
+    Hits meet their session by hour: a session covers each of its hours, and
+    an hour holds at most a dozen sessions of one visitor, so a busy visitor
+    never makes pairs of all hits and sessions.
+    """
+    events = _events(spark, tables_dir)
+    visits = sessions(events)
+    hour = "unix_seconds({}) div 3600"
+    covered = F.sequence(F.expr(hour.format("session_start")), F.expr(hour.format("session_end")))
+    page = F.substring_index(F.substring_index("url", "?", 1), "#", 1)
+    hits = readable_events(events).select("ip", "host", "event_ts", page.alias("page"), F.expr(hour.format("event_ts")).alias("hour"))
+    hits = hits.where(F.col("page").isin("/", "/pricing", "/signup")).distinct()
+    spans = visits.select("ip", "host", "session_start", "session_end", F.explode(covered).alias("hour"))
+    inside = hits.join(spans, ["ip", "host", "hour"]).where(F.col("event_ts").between(F.col("session_start"), F.col("session_end")))
+
+    visit = ["ip", "host", "session_start"]
+    at = {name: F.when(F.col("page") == path, F.col("event_ts")) for name, path in (("home", "/"), ("pricing", "/pricing"), ("signup", "/signup"))}
+    own = Window.partitionBy(*visit)
+    stages = (
+        inside.withColumn("home", F.min(at["home"]).over(own))
+        .withColumn("pricing", F.min(F.when(at["pricing"] >= F.col("home"), F.col("event_ts"))).over(own))
+        .groupBy(*visit)
+        .agg(F.max("home").alias("home"), F.max("pricing").alias("pricing"), F.max(F.when(at["signup"] >= F.col("pricing"), 1)).alias("signup"))
+    )
+    counts = ["sessions", "home_sessions", "pricing_sessions", "signup_sessions"]
+    reached = stages.select("host", F.lit(0), *(F.col(c).isNotNull().cast("int") for c in ("home", "pricing", "signup")))
+    rows = visits.select("host", F.lit(1), F.lit(0), F.lit(0), F.lit(0)).union(reached).toDF("host", *counts)
+    return rows.groupBy("host").agg(*(F.sum(c).alias(c) for c in counts))
+
+
+def load_arrivals(events: DataFrame, table: str, quarantine: str, load_date: dt.date) -> None:
+    """Add the events that arrived on one UTC date to the stored table, under their event date.
+
+    Rows of one arrival date have their own folder inside each event date: a
+    rerun replaces just these, and days that received nothing stay untouched.
+    """
+    start, end = (F.expr(f"TIMESTAMP'{d}T00:00:00Z'") for d in (load_date, load_date + dt.timedelta(days=1)))
+    arrived = events.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
+    typed, bad = split_events(arrived)
+    bad.write.mode("overwrite").parquet(f"{quarantine}/load_date={load_date}")
+    overwrite_partitions(typed.withColumn("load_date", F.lit(load_date)), table, ["event_date", "load_date"])
+
+
+def web_events_arrival_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load events one arrival date at a time, late ones included, and report which days each load changed.
+
+    Returns per load and event date the rows added and the rows stored for that
+    event date afterwards.
+    """
+    out = out_dir or run_folder(spark, "web_events_arrival_load")
+    events = _events(spark, tables_dir)
+    load_date = F.expr("date_from_unix_date(int(unix_seconds(ingested_at) div 86400))")
+    for (day,) in events.select(load_date.alias("day")).distinct().orderBy("day").collect():
+        load_arrivals(events, f"{out}/web_events", f"{out}/quarantine", day)
+    stored = spark.read.schema(f"{TYPED_EVENTS_SCHEMA}, event_date DATE, load_date DATE").parquet(f"{out}/web_events")
+    added = stored.groupBy("load_date", "event_date").agg(F.count("*").alias("rows_added"))
+    so_far = Window.partitionBy("event_date").orderBy("load_date")
+    return added.withColumn("rows_total", F.sum("rows_added").over(so_far))
+
+
 # Days after the first active day at which retention is measured.
 RETENTION_DAYS = (1, 7, 14)
 
@@ -648,3 +710,29 @@ HOST_WEEKLY_ROLLUP_SQL = f"""
 SELECT host, date_trunc('week', day)::DATE AS week_start, count(*) AS hits, count(DISTINCT user_id) AS visitors
 FROM ({_READABLE_EVENTS}) WHERE user_id IS NOT NULL GROUP BY host, date_trunc('week', day)
 """
+
+WEB_EVENTS_ARRIVAL_LOAD_SQL = f"""
+WITH e AS (
+  SELECT DATE '1970-01-01' + floor(epoch(ingested_at) / 86400)::INTEGER AS load_date, event_date
+  FROM ({WEB_EVENTS_DAILY_LOAD_SQL})
+), a AS (SELECT load_date, event_date, count(*) AS rows_added FROM e GROUP BY load_date, event_date)
+SELECT *, sum(rows_added) OVER (PARTITION BY event_date ORDER BY load_date)::BIGINT AS rows_total FROM a
+"""
+
+HOST_SIGNUP_FUNNEL_SQL = f"""
+WITH s AS ({WEB_SESSIONS_BATCH_SQL}),
+e AS (SELECT ip, host, ts, regexp_extract(url, '^[^?#]*') AS page FROM ({_READABLE_EVENTS})),
+h AS (
+  SELECT s.ip, s.host, session_start, session_end, min(ts) AS home FROM s LEFT JOIN e
+    ON e.ip = s.ip AND e.host = s.host AND page = '/' AND ts BETWEEN session_start AND session_end GROUP BY ALL
+), p AS (
+  SELECT h.ip, h.host, session_start, session_end, home, min(ts) AS pricing FROM h LEFT JOIN e
+    ON e.ip = h.ip AND e.host = h.host AND page = '/pricing' AND ts BETWEEN home AND session_end GROUP BY ALL
+), q AS (
+  SELECT p.ip, p.host, session_start, home, pricing, min(ts) AS signup FROM p LEFT JOIN e
+    ON e.ip = p.ip AND e.host = p.host AND page = '/signup' AND ts BETWEEN pricing AND session_end GROUP BY ALL
+)
+SELECT host, count(*) AS sessions, count(home) AS home_sessions, count(pricing) AS pricing_sessions,
+  count(signup) AS signup_sessions
+FROM q GROUP BY host
+"""

@@ -56,22 +56,29 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isFile()
 
 
-def web_event_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw web event table read as a file stream with its declared schema.
+def table_stream(
+    spark: SparkSession, tables_dir: str, table: str, schema: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A raw table read as a file stream.
 
     A table stored as one file is streamed from its folder with a file-name
     filter, since a file stream source reads folders.
     """
-    reader = spark.readStream.schema(WEB_EVENTS)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(tables_dir, "web_events")
+    path = table_path(tables_dir, table)
     if _is_file(spark, path):
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def web_event_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw web event table read as a file stream with its declared schema."""
+    return table_stream(spark, tables_dir, "web_events", WEB_EVENTS, max_files_per_trigger)
+
+
 def kafka_event_stream(
     spark: SparkSession,
     bootstrap_servers: str,
