@@ -43,14 +43,16 @@ def fingerprint(text: bytes | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fp`` of every row."""
+    """``doc_id``, a hash of the text, and the fingerprint ``fp`` of every row."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = [fingerprint(t, shingle) for t in utf8(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps, pa.int64())], ["doc_id", "fp"])
+            columns = [batch.column(0), batch.column(2), pa.array(fps, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, fp long")
+    columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text"))
+    return columns.mapInArrow(run, "doc_id long, text_hash long, fp long")
 
 
 def covering_masks(radius: int, stride: int = 1) -> list[int]:
@@ -100,6 +102,22 @@ def _links(members: DataFrame, keys: list[str], radius: int) -> DataFrame:
     return dealt.mapInArrow(run, "a long, b long")
 
 
+def _grouped(docs: DataFrame, radius: int, shingle: int) -> DataFrame:
+    """The fingerprints of all rows with the ``component_id`` of their group."""
+    prints = stored(fingerprints(docs, shingle), "fingerprints")
+    nodes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("id")).where("id is not null"), "fingerprint-nodes")
+    first = _masked(nodes, covering_masks(radius), "first")
+    keys = ["first_mask", "first_bits"]
+    large = stored(first.groupBy(*keys).count().where(F.col("count") > GROUP_LIMIT).select(*keys), "large-groups")
+    again = _masked(first.join(large, keys, "left_semi"), covering_masks(radius, 3), "second")
+    links = _links(first.join(large, keys, "left_anti"), keys, radius).union(
+        _links(again, [*keys, "second_mask", "second_bits"], radius)
+    )
+    roots = components(links).withColumnRenamed("node", "id")
+    groups = nodes.join(roots, "id", "left").select("fp", F.coalesce("component", "id").alias("component_id"))
+    return prints.join(groups, "fp", "left")
+
+
 def near_copies(docs: DataFrame, radius: int = 3, shingle: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked.
 
@@ -112,26 +130,24 @@ def near_copies(docs: DataFrame, radius: int = 3, shingle: int = 3) -> DataFrame
     part as a copy but never names a group, so a group of such rows alone has a
     NULL ``component_id``. An empty table gives an empty result.
     """
-    prints = stored(fingerprints(docs, shingle), "fingerprints")
-    nodes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("id")).where("id is not null"), "fingerprint-nodes")
-    first = _masked(nodes, covering_masks(radius), "first")
-    keys = ["first_mask", "first_bits"]
-    large = stored(first.groupBy(*keys).count().where(F.col("count") > GROUP_LIMIT).select(*keys), "large-groups")
-    again = _masked(first.join(large, keys, "left_semi"), covering_masks(radius, 3), "second")
-    links = _links(first.join(large, keys, "left_anti"), keys, radius).union(
-        _links(again, [*keys, "second_mask", "second_bits"], radius)
-    )
-    roots = components(links).withColumnRenamed("node", "id")
-    groups = nodes.join(roots, "id", "left").select("fp", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(groups, "fp", "left").select(
+    return _grouped(docs, radius, shingle).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
 def first_of_each_group(docs: DataFrame, radius: int = 3, shingle: int = 3) -> DataFrame:
-    """The rows of ``docs`` that come first in their group of near copies.
+    """One row of each group of near copies, with all columns: that with the smallest ``doc_id``.
 
-    Rows with one ``doc_id`` stay or go together; rows without one go.
+    Of repeated rows one stays. Rows without ``doc_id`` stay only if no row of
+    equal fingerprint has one, and then one of them.
     """
-    kept = near_copies(docs, radius, shingle).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("row")
+    nameless = F.when(F.col("component_id").isNull(), F.col("fp")).alias("nameless")
+    kept = _grouped(docs, radius, shingle).groupBy("component_id", nameless).agg(smallest)
+    kept = kept.select(F.xxhash64("row.doc_id").alias("id_hash"), F.col("row.text_hash").alias("text_hash"))
+    # The whole row lies in one column, so that its own columns may have any names.
+    whole = docs.select(
+        F.struct("*").alias("row"), F.xxhash64(F.col("doc_id").cast("long")).alias("id_hash"), F.xxhash64("text").alias("text_hash")
+    )
+    keys = ["id_hash", "text_hash"]
+    return whole.join(kept, keys, "left_semi").dropDuplicates(keys).select("row.*")

@@ -78,7 +78,8 @@ def test_near_copies_match_all_pairs(spark, documents, monkeypatch):
                         changed = True
         want = sorted((d or -1, f"{f:016x}", min(group[f], default=-1)) for d, f in prints)
         assert sorted((r["doc_id"] or -1, r["fingerprint"], r["component_id"] or -1) for r in got) == want
-    assert {r["doc_id"] for r in rows(first_of_each_group(docs))} >= {1, 4, 5, 10}
+    first = Counter(r["doc_id"] for r in rows(first_of_each_group(docs)))
+    assert first == Counter(min(g) for g in {frozenset(g) for g in group.values() if g}) + Counter({None: 1})
     assert near_copies(documents(ODD).limit(0)).count() == 0
 
 
