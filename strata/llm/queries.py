@@ -13,8 +13,10 @@ from strata.llm.near_copies import near_copies
 from strata.llm.packing import pack_documents
 from strata.llm.quality import classify_quality
 from strata.llm.repeated_passages import drop_repeated_passages
+from strata.llm.secrets import scan_versions, secret_digest
 from strata.llm.token_counts import count_tokens
 from strata.llm.vector_copies import vector_copies
+from strata.sources.storage import run_folder
 from strata.sources.tables import read_table
 
 
@@ -68,3 +70,12 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document is left without passages that occur elsewhere."""
     return drop_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str, ledger: str | None = None) -> DataFrame:
+    """Passwords, access keys and long hexadecimal tokens in each document.
+
+    Pass the ``ledger`` folder of earlier runs to scan only texts that are new.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    return secret_digest(scan_versions(docs, ledger or run_folder(spark, "secret-ledger"), keys=["doc_id"]))
