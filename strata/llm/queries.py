@@ -14,6 +14,7 @@ from strata.llm.packing import pack_documents
 from strata.llm.quality import classify_quality
 from strata.llm.repeated_passages import drop_repeated_passages
 from strata.llm.secrets import scan_versions, secret_digest
+from strata.llm.token_alignment import align_tokens
 from strata.llm.token_counts import count_tokens
 from strata.llm.vector_copies import vector_copies
 from strata.sources.storage import run_folder
@@ -79,3 +80,9 @@ def document_secrets(spark: SparkSession, tables_dir: str, ledger: str | None =
     """
     docs = read_table(spark, tables_dir, "documents")
     return secret_digest(scan_versions(docs, ledger or run_folder(spark, "secret-ledger"), keys=["doc_id"]))
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut each document, and how usual their links are."""
+    vocabularies = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    return align_tokens(read_table(spark, tables_dir, "documents"), *vocabularies)
