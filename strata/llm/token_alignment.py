@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import heapq
-import os
+import json
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, groupby
@@ -32,6 +32,8 @@ from strata.llm.common import shuffle_tasks, text_blocks
 from strata.sources.storage import run_folder
 
 SPACE = "▁"
+# How byte-level vocabularies split texts before they merge.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Room for the ids of one vocabulary in a pair, and for the documents of one block.
 IDS, DOCS = 1 << 16, 1 << 30
 DOCUMENT = "doc_id:bigint,n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups_sha256:string"
@@ -58,18 +60,22 @@ class TokenizerPair:
     """A byte-level vocabulary (A) and a piece vocabulary (B) over the same texts."""
 
     def __init__(self, byte_level: str, pieces: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a = Tokenizer.from_file(byte_level)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_file=pieces)
+        with open(byte_level) as file:
+            model = json.load(file)["model"]
+        merged = [model["vocab"]["".join(m)] for m in model["merges"]]
+        if any(a >= b for a, b in zip(merged, merged[1:])):
+            raise ValueError("the ids of this vocabulary do not follow its merges")
         symbols = byte_symbols()
-        names = self.a.get_vocab(with_added_tokens=True)
-        self.bytes_a = [b""] * (max(names.values()) + 1)
-        for name, i in names.items():
-            self.bytes_a[i] = bytes(symbols[c] for c in name) if all(c in symbols for c in name) else name.encode()
+        ranks = {bytes(symbols[c] for c in name): i for name, i in model["vocab"].items()}
+        # Ids are ranks here, so this faster library merges exactly as the vocabulary's own one.
+        self.a = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=pieces)
+        self.bytes_a = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.bytes_a[i] = token
         self.bytes_b = [
             bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i)
             else self.b.id_to_piece(i).replace(SPACE, " ").encode()
@@ -81,23 +87,15 @@ class TokenizerPair:
         # Each id as text, followed by the three signs that can stand behind it.
         self.names = [f"{i}{sign}" for i in range(max(len(self.bytes_a), len(self.bytes_b))) for sign in ",|;"]
 
-    def encode(self, texts: list[bytes | None], size: int = 1 << 20) -> Iterator[tuple[list[int], list[int]]]:
+    def encode(self, texts: list[bytes | None]) -> Iterator[tuple[list[int], list[int]]]:
         """Both token sequences of each text, empty if either does not spell it with a space before it."""
-        at = 0
-        while at < len(texts):
-            stop, total = at, 0
-            while stop < len(texts) and (stop == at or total < size):
-                total += len(texts[stop] or b"")
-                stop += 1
-            part = [(t or b"").decode() for t in texts[at:stop]]
-            encoded = self.a.encode_batch_fast([" " + t for t in part], add_special_tokens=False)
-            for text, a, b in zip(part, encoded, self.b.encode(part, num_threads=1)):
-                a, full = a.ids, b" " + text.encode()
-                whole = text and all(
-                    b"".join(map(table.__getitem__, ids)) == full for table, ids in ((self.bytes_a, a), (self.bytes_b, b))
-                )
-                yield (a, b) if whole else ([], [])
-            at = stop
+        for text in texts:
+            own = (text or b"").decode()
+            a, b = self.a.encode_ordinary(" " + own), self.b.encode(own)
+            whole = text and all(
+                b"".join(map(table.__getitem__, ids)) == b" " + text for table, ids in ((self.bytes_a, a), (self.bytes_b, b))
+            )
+            yield (a, b) if whole else ([], [])
 
 
 @lru_cache(1)
