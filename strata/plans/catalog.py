@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import actors, arena, audit, customers, fire_calls, flights, games, players, web
-from strata.streaming import messages
+from strata.streaming import messages, traffic
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -15,6 +15,8 @@ JOBS: dict[str, Job] = {
     "customer_tier_history": customers.customer_tier_history,
     "table_key_audit": audit.table_key_audit,
     "value_domain_audit": audit.value_domain_audit,
+    "text_column_types": audit.text_column_types,
+    "event_message_fields": audit.event_message_fields,
     "fire_calls_typed_load": fire_calls.fire_calls_typed_load,
     "call_type_profile": fire_calls.call_type_profile,
     "response_latency": fire_calls.response_latency,
@@ -28,6 +30,7 @@ JOBS: dict[str, Job] = {
     "city_call_type_totals": fire_calls.city_call_type_totals,
     "daily_peak_units_en_route": fire_calls.daily_peak_units_en_route,
     "fire_calls_csv_exchange": fire_calls.fire_calls_csv_exchange,
+    "call_log_append": fire_calls.call_log_append,
     "flight_date_repair": flights.flight_date_repair,
     "long_routes": flights.long_routes,
     "route_delays": flights.route_delays,
@@ -95,4 +98,5 @@ JOBS: dict[str, Job] = {
     "host_signup_funnel": web.host_signup_funnel,
     "web_events_arrival_load": web.web_events_arrival_load,
     "event_message_ingest": messages.event_message_ingest,
+    "topic_hourly_traffic": traffic.topic_hourly_traffic,
 }

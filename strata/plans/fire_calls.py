@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from strata.functions.timeparse import US_DATE, US_DATETIME_12H, parse_date, parse_local_timestamp
 from strata.operators.reports import period_counts, value_counts
 from strata.sources.delimited import load_delimited, write_delimited
+from strata.sources.loads import LoadedTable
+from strata.sources.schemas import FIRE_CALLS
 from strata.sources.storage import run_folder
 from strata.sources.tables import read_table
 
@@ -191,6 +193,40 @@ def fire_calls_csv_exchange(spark: SparkSession, tables_dir: str, out_dir: str |
 # Reference SQL (DuckDB) for the call reports.
 _US_TS = "'%m/%d/%Y %I:%M:%S %p'"
 
+CALL_KEYS = ["CallNumber", "UnitSequenceInCallDispatch"]
+
+
+def append_calls(log: LoadedTable, delivery: DataFrame, month: str) -> int:
+    """Append the calls of one month's delivery that the log lacks; returns how many they were."""
+    return log.append_missing(delivery, month, CALL_KEYS).rows
+
+
+def call_log_append(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the call log month by month into an append-only table, each delivery arriving twice.
+
+    Returns what the loads of each month added and how many rows were stored
+    after them. A later run into the same ``out_dir`` adds only calls that are new.
+    """
+    out = out_dir or run_folder(spark, "call_log_append")
+    month = F.date_format(F.trunc(parse_date(F.col("CallDate"), US_DATE), "month"), "yyyy-MM-dd")
+    staged = run_folder(spark, "call-deliveries")
+    calls = _calls(spark, tables_dir).withColumn("load_month", month).where("load_month is not null")
+    calls.hint("rebalance", "load_month").write.partitionBy("load_month").parquet(staged)
+    months = [r[0] for r in calls.select("load_month").distinct().orderBy("load_month").collect()]
+
+    log = LoadedTable(spark, f"{out}/calls", FIRE_CALLS)
+    first = len(log.loads)
+    for part in months:
+        for _ in range(2):
+            append_calls(log, spark.read.schema(FIRE_CALLS).parquet(f"{staged}/load_month={part}"), part)
+    done = [(load.part, load.rows, load.total) for load in log.loads[first:]]
+    return (
+        spark.createDataFrame(done, "part string, rows long, total long")
+        .groupBy(F.col("part").cast("date").alias("load_month"))
+        .agg(F.sum("rows").alias("rows_added"), F.max("total").alias("rows_total"))
+    )
+
+
 FIRE_CALLS_TYPED_LOAD_SQL = f"""
 SELECT CallNumber, UnitID, IncidentNumber, CallType,
   try_strptime(CallDate, '%m/%d/%Y')::DATE AS call_date,
@@ -276,3 +312,11 @@ QUALIFY row_number() OVER (PARTITION BY call_day ORDER BY units DESC, moment) =
 """
 
 FIRE_CALLS_CSV_EXCHANGE_SQL = "SELECT * FROM fire_calls"
+
+CALL_LOG_APPEND_SQL = """
+WITH c AS (
+  SELECT DISTINCT CallNumber, UnitSequenceInCallDispatch, date_trunc('month', try_strptime(CallDate, '%m/%d/%Y'))::DATE AS m
+  FROM fire_calls WHERE try_strptime(CallDate, '%m/%d/%Y') IS NOT NULL
+)
+SELECT m AS load_month, count(*) AS rows_added, sum(count(*)) OVER (ORDER BY m)::BIGINT AS rows_total FROM c GROUP BY m
+"""

@@ -68,6 +68,12 @@ ORDERS = (
     "o_orderdate TIMESTAMP_NTZ, o_orderpriority STRING"
 )
 
+AIRPORTS = "IATA STRING, City STRING, State STRING, Country STRING"
+
+LABELLED_IMAGES = "path STRING, content BINARY"
+
+EVENT_MESSAGES = "message_offset BIGINT, value STRING, received_at TIMESTAMP"
+
 TABLE_SCHEMAS = {
     "player_seasons": PLAYER_SEASONS,
     "actor_films": ACTOR_FILMS,
@@ -81,6 +87,9 @@ TABLE_SCHEMAS = {
     "medals": MEDALS,
     "flights": FLIGHTS,
     "fire_calls": FIRE_CALLS,
+    "airports": AIRPORTS,
+    "labelled_images": LABELLED_IMAGES,
+    "event_messages": EVENT_MESSAGES,
     "orders": ORDERS,
 }
 

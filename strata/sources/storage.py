@@ -38,3 +38,17 @@ def run_database(folder: str) -> str:
     job in one session never replace each other's tables.
     """
     return "strata_" + hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:32]
+
+
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears as a whole, and raise if there is one already."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{uuid.uuid4().hex}")
+    fs = target.getFileSystem(conf)
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.makeQualified(target).toUri(), conf)
+    context.rename(fs.makeQualified(draft), fs.makeQualified(target), options)

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.functions.timeparse import parse_utc_millis
+from strata.sources.schemas import EVENT_MESSAGES
 from strata.sources.storage import run_folder
 from strata.streaming.sessions import table_stream
 
-MESSAGES = "message_offset BIGINT, value STRING, received_at TIMESTAMP"
 EVENTS = (
     "message_offset BIGINT, is_bad BOOLEAN, url STRING, referrer STRING, user_id DECIMAL(20,0), "
     "device_id DECIMAL(20,0), host STRING, ip STRING, event_time TIMESTAMP, bad_value STRING"
@@ -98,6 +98,6 @@ def ingest_messages(messages: DataFrame, out_dir: str, checkpoint_dir: str, trig
 def event_message_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode all stored messages of the web-event topic; a later run into ``out_dir`` adds only new files."""
     out = out_dir or run_folder(spark, "event_message_ingest")
-    stream = table_stream(spark, tables_dir, "event_messages", MESSAGES)
+    stream = table_stream(spark, tables_dir, "event_messages", EVENT_MESSAGES)
     ingest_messages(stream, f"{out}/events", f"{out}/progress", {"availableNow": True}).awaitTermination()
     return spark.read.schema(EVENTS).parquet(f"{out}/events").select(*COLUMNS)

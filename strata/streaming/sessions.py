@@ -7,10 +7,9 @@ event-time watermark and counts hits per gap session of (ip, host). Closed
 sessions are appended micro-batch by micro-batch to the session table.
 
 Recovery: both queries checkpoint their progress and state, so a restarted
-job resumes after the last committed micro-batch. A micro-batch that is
-replayed after a failure overwrites its own folder of the session table, and
-``read_session_table`` keeps one row per (ip, host, session_time), so a
-replay never double counts.
+job resumes after the last committed micro-batch. The session table takes
+each micro-batch once, and the newest row of a key (ip, host, session_time)
+counts, so neither a replayed batch nor a replayed stream double counts.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.timeparse import parse_utc_millis
 from strata.operators.sessions import session_counts
+from strata.sources.loads import LoadedTable
 from strata.sources.schemas import WEB_EVENTS
 from strata.sources.tables import table_path
 
@@ -32,7 +32,7 @@ JSON_EVENT = (
     "url STRING, referrer STRING, user_id DECIMAL(20,0), device_id DECIMAL(20,0), host STRING, ip STRING, "
     "event_time STRING"
 )
-SESSION_SCHEMA = "ip STRING, host STRING, session_time TIMESTAMP, event_count BIGINT"
+STORED_SESSIONS = "ip STRING, host STRING, session_time TIMESTAMP, event_count BIGINT, written BIGINT"
 
 
 @dataclass
@@ -145,11 +145,19 @@ def stream_sessions(events: DataFrame, watermark: str = "15 seconds", gap: str =
     return session_counts(watermarked, ["ip", "host"], "event_ts", gap, F.col("url"))
 
 
-def parquet_batch_writer(table: str):
-    """A ``foreachBatch`` function writing each micro-batch to its own folder of a Parquet table."""
+def newest_sessions(rows: DataFrame) -> DataFrame:
+    """One row per session key: the one that was written last."""
+    newest = rows.groupBy(*SESSION_KEYS).agg(F.max(F.struct("written", "event_count")).alias("last"))
+    return newest.select(*SESSION_KEYS, "last.event_count", "last.written")
+
+
+def session_writer(table: str):
+    """A ``foreachBatch`` function merging each micro-batch into a session table by session key."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        stored = LoadedTable(batch.sparkSession, table, STORED_SESSIONS)
+        rows = batch.select(*SESSION_KEYS, "event_count", F.lit(len(stored.loads)).cast("long").alias("written"))
+        stored.append_batch(rows, batch_id, newest_sessions)
 
     return write
 
@@ -183,7 +191,7 @@ def start_session_job(
     )
     sessions = (
         stream_sessions(good, watermark, gap)
-        .writeStream.foreachBatch(sink or parquet_batch_writer(f"{out_dir}/sessions"))
+        .writeStream.foreachBatch(sink or session_writer(f"{out_dir}/sessions"))
         .option("checkpointLocation", f"{checkpoint_dir}/sessions")
         .outputMode("append")
         .trigger(**trig)
@@ -193,7 +201,5 @@ def start_session_job(
 
 
 def read_session_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The session table: one row per (ip, host, session_time), from the latest batch that wrote it."""
-    rows = spark.read.schema(f"{SESSION_SCHEMA}, batch_id BIGINT").parquet(f"{out_dir}/sessions")
-    latest = rows.groupBy(*SESSION_KEYS).agg(F.max_by("event_count", "batch_id").alias("event_count"))
-    return latest.select("ip", "host", "session_time", "event_count")
+    """The session table: the newest row of each (ip, host, session_time)."""
+    return newest_sessions(LoadedTable(spark, f"{out_dir}/sessions", STORED_SESSIONS).read()).drop("written")

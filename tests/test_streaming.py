@@ -7,9 +7,10 @@ import os
 from pyspark.sql import functions as F
 
 from strata.plans.web import sessions
+from strata.sources.loads import LoadedTable
 from strata.sources.schemas import WEB_EVENTS
 from strata.sources.tables import read_table
-from strata.streaming.sessions import decode_json_events, read_session_table, start_session_job
+from strata.streaming.sessions import STORED_SESSIONS, decode_json_events, read_session_table, session_writer, start_session_job
 
 
 def _run(spark, events_dir, marker_dir, out, ckpt):
@@ -100,3 +101,16 @@ def test_json_events_reach_the_given_sink_and_broken_ones_keep_their_payload(spa
     bad = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
     assert [(r.payload, r.event_time) for r in bad] == [(broken, None)]
     assert not (tmp_path / "out" / "sessions").exists()
+
+
+def test_sessions_are_merged_when_written(spark, tmp_path, monkeypatch):
+    """A replayed batch, and a replayed stream, leave one stored row per key and few files."""
+    monkeypatch.setattr("strata.sources.loads.MOST_LOADS", 2)
+    table, start = str(tmp_path / "sessions"), dt.datetime(2023, 1, 1)
+    write = session_writer(table)
+    schema = "ip STRING, host STRING, session_time TIMESTAMP, event_count BIGINT"
+    for batch_id, count in [(0, 1), (0, 1), (1, 2), (2, 3), (3, 4)]:
+        write(spark.createDataFrame([("10.0.0.1", "h.example", start, count), (None, "h", start, 1)], schema), batch_id)
+    assert sorted((r.event_count) for r in read_session_table(spark, str(tmp_path)).collect()) == [1, 4]
+    stored = LoadedTable(spark, table, STORED_SESSIONS)
+    assert len(stored.live()) == 2 and stored.read().count() == 4
