@@ -6,7 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import actors, arena, audit, customers, fire_calls, flights, games, players, web
+from strata.plans import (
+    actors,
+    arena,
+    audit,
+    customers,
+    films,
+    fire_calls,
+    flights,
+    forecast,
+    games,
+    players,
+    visitors,
+    web,
+)
 from strata.streaming import messages, traffic
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -31,6 +44,7 @@ JOBS: dict[str, Job] = {
     "daily_peak_units_en_route": fire_calls.daily_peak_units_en_route,
     "fire_calls_csv_exchange": fire_calls.fire_calls_csv_exchange,
     "call_log_append": fire_calls.call_log_append,
+    "previous_neighborhood_call": fire_calls.previous_neighborhood_call,
     "flight_date_repair": flights.flight_date_repair,
     "long_routes": flights.long_routes,
     "route_delays": flights.route_delays,
@@ -40,6 +54,7 @@ JOBS: dict[str, Job] = {
     "origin_delay_profile": flights.origin_delay_profile,
     "delay_metric_ranges": flights.delay_metric_ranges,
     "very_long_delay_alerts": flights.very_long_delay_alerts,
+    "route_typical_delay": flights.route_typical_delay,
     "game_details_dedupe": games.game_details_dedupe,
     "game_outcomes": games.game_outcomes,
     "games_grouping_sets": games.games_grouping_sets,
@@ -65,6 +80,7 @@ JOBS: dict[str, Job] = {
     "player_history_unnest": players.player_history_unnest,
     "player_lifecycle_states": players.player_lifecycle_states,
     "player_career_metrics": players.player_career_metrics,
+    "player_points_forecast": forecast.player_points_forecast,
     "actor_films_dedupe": actors.actor_films_dedupe,
     "actor_year_films": actors.actor_year_films,
     "actor_year_film_maps": actors.actor_year_film_maps,
@@ -74,6 +90,8 @@ JOBS: dict[str, Job] = {
     "actors_scd_backfill": actors.actors_scd_backfill,
     "actors_scd_incremental": actors.actors_scd_incremental,
     "actor_separation": actors.actor_separation,
+    "film_cast_quality": films.film_cast_quality,
+    "similar_filmographies": films.similar_filmographies,
     "web_events_daily_load": web.web_events_daily_load,
     "devices_dimension_clean": web.devices_dimension_clean,
     "device_daily_activity": web.device_daily_activity,
@@ -97,6 +115,10 @@ JOBS: dict[str, Job] = {
     "user_browser_changes": web.user_browser_changes,
     "host_signup_funnel": web.host_signup_funnel,
     "web_events_arrival_load": web.web_events_arrival_load,
+    "conflicting_device_events": visitors.conflicting_device_events,
+    "host_traffic_levels": visitors.host_traffic_levels,
+    "host_silent_days": visitors.host_silent_days,
+    "anonymous_hit_attribution": visitors.anonymous_hit_attribution,
     "event_message_ingest": messages.event_message_ingest,
     "topic_hourly_traffic": traffic.topic_hourly_traffic,
 }

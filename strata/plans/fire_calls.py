@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.timeparse import US_DATE, US_DATETIME_12H, parse_date, parse_local_timestamp
+from strata.operators.asof import asof_join
 from strata.operators.reports import period_counts, value_counts
 from strata.sources.delimited import load_delimited, write_delimited
 from strata.sources.loads import LoadedTable
@@ -227,6 +228,27 @@ def call_log_append(spark: SparkSession, tables_dir: str, out_dir: str | None =
     )
 
 
+def previous_neighborhood_call(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each call with the latest earlier call in its neighborhood and the seconds between them."""
+    received = parse_local_timestamp(F.col("ReceivedDtTm"), US_DATETIME_12H)
+    calls = _calls(spark, tables_dir).groupBy("CallNumber").agg(
+        F.min(NEIGHBORHOOD).alias("neighborhood"), F.min(received).alias("received_at")
+    )
+    second = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', received_at)")
+    calls = calls.where("neighborhood is not null and received_at is not null").withColumn("second", second)
+    # Of calls received in the same second the one with the smallest number stands for all.
+    earlier = calls.groupBy("neighborhood", "second").agg(F.min(F.struct("CallNumber", "second")).alias("previous"))
+    month = 30 * 86_400
+    found = asof_join(calls, earlier, by="neighborhood", time="second", take="previous", strict=True, span=month)
+    return found.select(
+        "CallNumber",
+        "neighborhood",
+        "received_at",
+        F.col("previous.CallNumber").alias("previous_call"),
+        (F.col("second") - F.col("previous.second")).alias("seconds_since"),
+    )
+
+
 FIRE_CALLS_TYPED_LOAD_SQL = f"""
 SELECT CallNumber, UnitID, IncidentNumber, CallType,
   try_strptime(CallDate, '%m/%d/%Y')::DATE AS call_date,
@@ -320,3 +342,17 @@ WITH c AS (
 )
 SELECT m AS load_month, count(*) AS rows_added, sum(count(*)) OVER (ORDER BY m)::BIGINT AS rows_total FROM c GROUP BY m
 """
+
+PREVIOUS_NEIGHBORHOOD_CALL_SQL = f"""
+WITH c AS (
+  SELECT CallNumber, min({NEIGHBORHOOD}) AS neighborhood, min(try_strptime(ReceivedDtTm, '%m/%d/%Y %I:%M:%S %p')) AS received_at
+  FROM fire_calls GROUP BY 1
+), t AS (
+  SELECT neighborhood, received_at, min(CallNumber) AS first_call FROM c GROUP BY 1, 2
+), p AS (
+  SELECT *, lag(first_call) OVER w AS previous_call, lag(received_at) OVER w AS before
+  FROM t WINDOW w AS (PARTITION BY neighborhood ORDER BY received_at)
+)
+SELECT CallNumber, neighborhood, received_at, previous_call, date_diff('second', before, received_at) AS seconds_since
+FROM c JOIN p USING (neighborhood, received_at)
+"""
