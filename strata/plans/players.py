@@ -21,7 +21,7 @@ from strata.operators.scd import scd2_from_activity, scd2_increment
 from strata.sources.periodic import Bucketing, load_periods, store_version, version_before
 from strata.sources.storage import run_database, run_folder
 from strata.sources.tables import read_table
-from strata.sources.writers import overwrite_partitions, save_table
+from strata.sources.writers import overwrite_partitions, read_stored, save_table
 
 LAST_SEASON = 2022
 # Buckets of each stored period: as many as the session has shuffle partitions.
@@ -102,10 +102,11 @@ def players_cumulative_load(
     out = out_dir or run_folder(spark, "players_cumulative_load")
     facts = player_facts(spark, tables_dir)
     if first_season is None:
-        first_season = facts.agg(F.min("season")).first()[0]
+        first_season = facts.agg(F.min("season")).first()[0] or last_season + 1
     staged_path = f"{out}/player_seasons_staged"
-    overwrite_partitions(season_rows(facts.where(F.col("season") <= last_season)), staged_path, ["season"])
-    staged = spark.read.parquet(staged_path)
+    rows = season_rows(facts.where(F.col("season") <= last_season))
+    overwrite_partitions(rows, staged_path, ["season"])
+    staged = read_stored(spark, staged_path, rows.schema)
 
     def build(prev: DataFrame, season: object) -> DataFrame:
         return season_step(prev, staged.where(F.col("season") == season), season)

@@ -34,7 +34,7 @@ from strata.operators.sessions import gap_sessions
 from strata.sources.periodic import Bucketing, days, load_periods, stored_before
 from strata.sources.storage import run_database, run_folder
 from strata.sources.tables import read_table
-from strata.sources.writers import overwrite_partitions, upsert
+from strata.sources.writers import overwrite_partitions, read_stored, upsert
 
 MONTH_START = dt.date(2023, 1, 1)
 MONTH_END = dt.date(2023, 1, 31)
@@ -136,7 +136,7 @@ def device_daily_activity(spark: SparkSession, tables_dir: str, distinct: bool =
 
 def _stage_by_day(df: DataFrame, path: str, day_col: str) -> DataFrame:
     overwrite_partitions(df, path, [day_col])
-    return df.sparkSession.read.parquet(path)
+    return read_stored(df.sparkSession, path, df.schema)
 
 
 def device_activity_datelist(
@@ -498,7 +498,7 @@ def web_events_arrival_load(spark: SparkSession, tables_dir: str, out_dir: str |
     load_date = F.expr("date_from_unix_date(int(unix_seconds(ingested_at) div 86400))")
     for (day,) in events.select(load_date.alias("day")).distinct().orderBy("day").collect():
         load_arrivals(events, f"{out}/web_events", f"{out}/quarantine", day)
-    stored = spark.read.schema(f"{TYPED_EVENTS_SCHEMA}, event_date DATE, load_date DATE").parquet(f"{out}/web_events")
+    stored = read_stored(spark, f"{out}/web_events", f"{TYPED_EVENTS_SCHEMA}, event_date DATE, load_date DATE")
     added = stored.groupBy("load_date", "event_date").agg(F.count("*").alias("rows_added"))
     so_far = Window.partitionBy("event_date").orderBy("load_date")
     return added.withColumn("rows_total", F.sum("rows_added").over(so_far))
