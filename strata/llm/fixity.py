@@ -51,10 +51,10 @@ def _leaves(records: DataFrame, name: str) -> DataFrame:
     leaves = records.where("archive is not null and offset is not null").select(
         "archive", F.col("offset").cast("long").alias("at"), F.col("page_id").cast("long").alias("page_id"), digest.alias("hash")
     )
-    once = leaves.groupBy("archive", "at").agg(
-        F.min("page_id").alias("page_id"), F.min("hash").alias("low"), F.max("hash").alias("high"), F.count("*").alias("n")
-    )
-    joined = F.when(F.col("n") == 1, F.col("low")).otherwise(F.sha2(F.concat_ws(" ", "low", "high", "n"), 256))
+    # Sums of all four quarters of the hashes change with any record, in whatever order they come.
+    quarters = [F.sum(F.conv(F.substring("hash", k, 16), 16, 10).cast("decimal(38,0)")).alias(f"q{k}") for k in (1, 17, 33, 49)]
+    once = leaves.groupBy("archive", "at").agg(F.min("page_id").alias("page_id"), F.count("*").alias("n"), *quarters)
+    joined = F.sha2(F.concat_ws(" ", "n", "q1", "q17", "q33", "q49"), 256)
     return stored(once.select("archive", "at", "page_id", joined.alias("hash")), name)
 
 
@@ -79,8 +79,8 @@ def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
     ``fault``: ``altered``, ``missing`` (from the second replica) or ``extra``.
 
     Rows without an archive or offset have no place and are left out. A NULL
-    record is an empty one. Records repeated at one offset are compared as a
-    whole. Empty tables have no differences between them.
+    record is an empty one. All records at one offset are compared as a whole,
+    in any order. Empty tables have no differences between them.
     """
     trees = []
     for name, records in (("first", first), ("second", second)):

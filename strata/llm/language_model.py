@@ -162,7 +162,7 @@ class Scorer:
         own = (pair - self.pair_d[np.minimum(pair, 3)]) / np.maximum(seen, 1)
         back = np.where(seen > 0, begun @ self.pair_d[1:] / np.maximum(seen, 1), 1.0)
         logs = np.log10(own + back * lower)
-        base = np.log10((counts + 1) / (self.total + 1) / (self.distinct + 1))
+        base = np.log10((counts + 1) / (self.total + self.distinct + 1))
         add = np.add.reduceat
         return sizes, add((counts > 0).astype(np.int64), starts), add(base, starts), add(logs, starts)
 

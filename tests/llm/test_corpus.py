@@ -1,6 +1,7 @@
 """Corpus operators against plain versions, on small made-up texts."""
 
 import hashlib
+import math
 import os
 import re
 import zlib
@@ -14,7 +15,7 @@ from strata.llm.fixity import archive_records, audit_replicas
 from strata.llm.language_model import score_texts
 from strata.llm.line_filter import drop_site_boilerplate
 from strata.llm.near_copies import covering_masks, fingerprint, first_of_each_group, link_group, near_copies
-from strata.llm.packing import complete_bins, pack_documents
+from strata.llm.packing import complete_bins, fillings, pack_documents
 from strata.llm.quality import ACCEPT, REJECT, classify_quality, estimate_accuracies, keep_good_documents
 from strata.llm.repeated_passages import drop_repeated_passages, repeated_starts
 from strata.llm.token_counts import count_tokens
@@ -135,6 +136,10 @@ def test_packing_keeps_every_token(spark, documents, vocabularies):
     assert Counter((r["doc_id"], r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in got) == want
 
 
+def test_no_filling_leaves_room_for_a_piece():
+    assert fillings([30, 9], {30: 1, 9: 1}, 40) == [(30, 9)]
+
+
 def test_bin_completion_beats_best_fit():
     plan = complete_bins({6: 1, 5: 2, 4: 1, 3: 2, 2: 2}, 10)
     assert sum(n for _, n in plan) == 3 and all(sum(s) <= 10 for s, _ in plan)
@@ -166,13 +171,23 @@ def test_repeated_passages_match_all_windows(spark, documents, monkeypatch, limi
 
 
 def test_language_model_prefers_known_texts(spark, documents):
-    texts = [*ODD, *((200 + i, prose(i, 50)) for i in range(60))]
+    # Each word is mostly followed by the next one of the list, which only pairs of words can tell.
+    steps = [np.cumsum(np.random.default_rng(i).choice([1, 1, 1, 5], 50)) for i in range(60)]
+    texts = [*ODD, *((200 + i, " ".join(WORDS[k % len(WORDS)] for k in step)) for i, step in enumerate(steps))]
     got = rows(score_texts(documents(texts)))
     train = [t for d, t in texts if d is None or zlib.crc32(str(d).encode()) % 7 != 2]
     assert {r["train_tokens"] for r in got} == {sum(len((t or "").encode().split()) + 1 for t in train)}
     held = [r for r in got if r["held_out"] and r["n_tokens"] > 40 and r["doc_id"] >= 200]
     assert held and all(r["score"] > r["base_score"] for r in held)
     assert all(r["n_tokens"] == 1 for r in got if r["doc_id"] in (1, 2, 3))
+    # The add-one model, written out plainly; A-Z alone are folded.
+    split = {d: [*(t or "").encode().lower().split(), None] for d, t in texts}
+    seen = Counter(w for t in train for w in [*(t or "").encode().lower().split(), None])
+    for r in got:
+        words = split[r["doc_id"]]
+        base = sum(math.log10((seen[w] + 1) / (seen.total() + len(seen) + 1)) for w in words)
+        assert (r["n_tokens"], r["n_known"]) == (len(words), sum(w in seen for w in words))
+        assert r["base_score"] == pytest.approx(base, rel=1e-9)
     assert score_texts(documents(ODD).limit(0)).count() == 0
 
 
@@ -228,3 +243,15 @@ def test_audit_finds_each_damaged_record(spark):
     assert sorted((r["page_id"], r["fault"]) for r in rows(audit_replicas(first, second))) == [(17, "missing"), (250, "altered")]
     assert [r["fault"] for r in rows(audit_replicas(second.where("page_id <> 250"), first.where("page_id <> 250")))] == ["extra"]
     assert audit_replicas(first, first).count() == audit_replicas(first.limit(0), first.limit(0)).count() == 0
+
+
+def test_audit_sees_any_of_several_records_at_one_offset(spark):
+    # Made-up records; each of the three is altered in turn.
+    schema = "archive string, offset long, page_id long, record string"
+    kept = [("a", 0, 1, "one"), ("a", 0, 1, "two"), ("a", 0, 1, "three"), ("a", 70_000, 2, "four")]
+    first = spark.createDataFrame(kept, schema)
+    assert audit_replicas(first, spark.createDataFrame(kept[::-1], schema)).count() == 0
+    for i in range(3):
+        changed = [(*r[:3], r[3] + "!") if k == i else r for k, r in enumerate(kept)]
+        found = audit_replicas(first, spark.createDataFrame(changed, schema)).collect()
+        assert [(r.offset, r.fault) for r in found] == [(0, "altered")]
