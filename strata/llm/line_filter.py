@@ -46,17 +46,20 @@ def drop_site_boilerplate(
     An empty table gives an empty result.
     """
     common = stored(site_boilerplate(pages, site, text, ratio, min_pages), "site-boilerplate")
-    plain = pages.drop("n_lines", "n_dropped", "_site", "_common", "_lines", "_kept")
-    split = F.expr(f"split(`{text}`, chr(10), -1)")
-    kept = F.expr("filter(_lines, l -> trim(l) = '' or not array_contains(_common, xxhash64(trim(l))))")
-    whole = F.col("_common").isNull() | ~F.exists("_kept", lambda line: F.trim(line) != "")
+    plain = pages.drop("n_lines", "n_dropped")
+    # Longer than any name in the table, so that no column of it is lost.
+    own = "_" * (1 + max(map(len, plain.columns)))
+    site_of, common_of, lines, kept = (f"{own}{name}" for name in ("site", "common", "lines", "kept"))
+    common = common.toDF(site_of, common_of)
+    left = F.expr(f"filter(`{lines}`, l -> trim(l) = '' or not array_contains(`{common_of}`, xxhash64(trim(l))))")
+    whole = F.col(common_of).isNull() | ~F.exists(kept, lambda line: F.trim(line) != "")
     return (
-        plain.join(common, F.col(site).eqNullSafe(F.col("_site")), "left")
-        .withColumn("_lines", split)
-        .withColumn("_kept", kept)
-        .withColumn("_kept", F.when(whole, F.col("_lines")).otherwise(F.col("_kept")))
-        .withColumn(text, F.array_join("_kept", "\n"))
-        .withColumn("n_lines", F.coalesce(F.size("_lines"), F.lit(0)))
-        .withColumn("n_dropped", F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)))
+        plain.join(common, F.col(site).eqNullSafe(F.col(site_of)), "left")
+        .withColumn(lines, F.expr(f"split(`{text}`, chr(10), -1)"))
+        .withColumn(kept, left)
+        .withColumn(kept, F.when(whole, F.col(lines)).otherwise(F.col(kept)))
+        .withColumn(text, F.array_join(kept, "\n"))
+        .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
+        .withColumn("n_dropped", F.coalesce(F.size(lines) - F.size(kept), F.lit(0)))
         .select(*plain.columns, "n_lines", "n_dropped")
     )

@@ -36,6 +36,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 # Words of Latin letters, digits and punctuation without apostrophes, and their parts.
 PLAIN_WORD = re.compile(r"(?:[A-Za-zÀ-ÖØ-öø-ÿ0-9]|[!-&(-/:;=-@\[-`{-~])+")
+SIGNS = b".,;:!?)"
 PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]|[!-&(-/:;=-@\[-`{-~]+")
 
 
@@ -69,11 +70,12 @@ class WordEncoder:
         self.inner = np.array([ids[c] for c in byte_letters()])
         self.last = np.array([ids[c + end] for c in byte_letters()])
         self.cache: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         words = [t.split() if t else [] for t in texts]
         if len(self.cache) > CACHE_WORDS:
-            self.cache = {}
+            self.cache, self.parts = {}, {}
         self.learn({w for w in set().union(*words) if w not in self.cache})
         ids = [b"".join(map(self.cache.__getitem__, ws)) for ws in words]
         for w in [w for w in self.long if w in self.cache]:
@@ -84,14 +86,25 @@ class WordEncoder:
         self.long = [w for w in words if len(w) > LONG_WORD]
         parts: dict[bytes, list[bytes]] = {}
         for w in words:
+            # Most words are letters with at most one sign behind them.
+            if w.isalpha():
+                parts[w] = [w.lower()]
+                continue
+            if w[:-1].isalpha() and w[-1] in SIGNS:
+                parts[w] = [w[:-1].lower(), w[-1:]]
+                continue
             text = w.decode("utf-8", "replace")
             if PLAIN_WORD.fullmatch(text):
                 parts[w] = [p.encode() for p in PARTS.findall(text.lower())]
             else:
                 ids = self.tokenizer.encode(text, add_special_tokens=False).ids
                 self.cache[w] = np.array(ids, "<u4").tobytes()
-        ids = self.merged(list({p for ps in parts.values() for p in ps}))
-        self.cache.update((w, b"".join([ids[p] for p in ps])) for w, ps in parts.items())
+        new = {p for ps in parts.values() for p in ps if p not in self.parts}
+        self.parts.update(self.merged(list(new)))
+        self.cache.update((w, b"".join([self.parts[p] for p in ps])) for w, ps in parts.items())
+        for p in new:
+            if len(p) > LONG_WORD:
+                del self.parts[p]
 
     def merged(self, parts: list[bytes]) -> dict[bytes, bytes]:
         if not parts:
@@ -178,7 +191,7 @@ def fillings(sizes: list[int], left: dict[int, int], room: int, most: int = 4, w
             grow(room - size, (*taken, size), i)
             if 0 in found.values():
                 return
-        if not tried:
+        if not tried and not any(size <= room and left[size] > taken.count(size) for size in sizes):
             found[taken] = room
 
     grow(room, (), 0)

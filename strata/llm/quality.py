@@ -27,6 +27,9 @@ SLOTS = 3 * len(LABELLERS)
 
 UPPER = np.isin(np.arange(256), list(range(0x41, 0x5B)))
 LETTER = UPPER | np.isin(np.arange(256), list(range(0x61, 0x7B))) | (np.arange(256) >= 0x80)
+SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+# Signs that a word may end with: anything but letters, digits and space.
+SIGN = ~(LETTER | SPACE | np.isin(np.arange(256), list(range(0x30, 0x3A))))
 SYMBOL = np.isin(np.arange(256), list(b"!#$%&*+/<=>@[\\]^_`{|}~"))
 
 
@@ -38,11 +41,12 @@ def votes(text: bytes, words: list[bytes], distinct: set[bytes], insults: frozen
     """The votes of all labellers, in the order of ``LABELLERS``."""
     if not words:
         return (ABSTAIN,) * len(LABELLERS)
-    counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+    data = np.frombuffer(text, np.uint8)
+    counts = np.bincount(data, minlength=256)
     letters, n = max(1, int(counts[LETTER].sum())), len(words)
     found = len(distinct & insults)
     repeated = sum(map(bytes.__eq__, words, words[1:])) / n
-    ends = sum(not (w[-1:].isalnum() or w[-1] >= 0x80) for w in words[:: max(1, n // 500)]) / len(words[:: max(1, n // 500)])
+    ends = (int((SIGN[data[:-1]] & SPACE[data[1:]]).sum()) + int(SIGN[data[-1]])) / n
     length = letters / n
     return (
         _vote(counts[UPPER].sum() / letters, 0.2, 0.4) if n > 3 else ABSTAIN,

@@ -88,7 +88,9 @@ def test_site_lines(spark, documents):
     pages = [(i, f"menu\ntext {i}\n\n footer ", "en", "a", 0) for i in range(10)]
     copies = [(20 + i, "copied page\nall of it", "en", "a", 0) for i in range(10)]
     odd = [(40, None, "en", "a", 0), (41, "", "en", None, 0), (42, "menu", "en", "a", 0), (43, "menu\nb", "en", "b", 0)]
-    got = {r["doc_id"]: r for r in rows(drop_site_boilerplate(documents([*pages, *copies, *odd]), ratio=0.5))}
+    docs = documents([*pages, *copies, *odd]).withColumnRenamed("lang", "_site").withColumnRenamed("n_chars", "__lines")
+    got = {r["doc_id"]: r for r in rows(drop_site_boilerplate(docs, ratio=0.5))}
+    assert got[3]["_site"] == "en" and got[3]["__lines"] == 0
     assert got[3]["text"] == "text 3\n" and (got[3]["n_lines"], got[3]["n_dropped"]) == (4, 2)
     assert got[25]["text"] == "copied page\nall of it"
     assert got[40]["text"] is None and got[41]["text"] == "" and got[42]["text"] == "menu" and got[43]["text"] == "menu\nb"
@@ -99,11 +101,16 @@ def test_benchmark_passages(spark, documents):
     item = "One two THREE four, five six seven eight nine ten eleven twelve"
     items = spark.createDataFrame([(1, item), (2, "Who? Me"), (3, None), (1, item), (12, item)], "item_id long, text string")
     texts = [*ODD, (50, f"so: {item.lower()}! who - me; who"), (51, "two three four five six seven eight nine ten")]
-    got = {r["doc_id"]: r for r in rows(find_benchmark_passages(documents(texts), items))}
+    found = rows(find_benchmark_passages(documents(texts), items))
+    in_parts = rows(find_benchmark_passages(documents(texts), items, part_bytes=70))
+    assert sorted(map(repr, found)) == sorted(map(repr, in_parts))
+    got = {r["doc_id"]: r for r in found}
+    assert [texts[-2][1][a:b] for a, b in got[50]["spans"]] == [f"{item.lower()}! who - me"]
     assert (got[50]["n_words"], got[50]["n_hit"], got[50]["n_items"]) == (16, 14, 3)
     assert got[50]["items_sha256"] == hashlib.sha256(b"1,12,2").hexdigest()
     assert not got[51]["contaminated"] and got[1]["n_words"] == 0
     assert {r["doc_id"] for r in rows(drop_contaminated(documents(texts), items))} == {d for d, _ in texts} - {50}
+    assert drop_contaminated(documents(texts), items, part_bytes=1).count() == len(texts) - 1
     assert find_benchmark_passages(documents(texts), items.limit(0)).where("contaminated").count() == 0
     assert word_spans(b"a, Bc d!", np.array([False, True, True])) == [(3, 7)]
 
