@@ -26,26 +26,24 @@ from strata.sources.tables import read_table
 def key_violations(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:
     """One row: ``null_key_rows``, ``repeated_keys`` and ``conflicting_keys`` of ``df`` on ``keys``.
 
-    Rows are first counted by key alone, which combines a very frequent key on
-    the map side. Whole rows are compared only for keys that repeat.
+    One aggregation does it all, and only keys, counts and hashes are shuffled:
+    the rows of a key disagree if the smallest and largest hash of a whole row
+    differ. Two hashes with their own seeds make it certain for any practical
+    purpose that different rows are told apart.
     """
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    repeated = per_key.where(~null_key & (F.col("_rows") > 1))
-    counts = per_key.agg(
+    # NULL adds nothing to a hash, so its place is hashed too.
+    row = [*df.columns, F.array(*[F.col(c).isNull() for c in df.columns])]
+    hashes = {f"_h{seed}": F.xxhash64(F.lit(seed), *row) for seed in (1, 2)}
+    per_key = df.select(*keys, *[h.alias(name) for name, h in hashes.items()]).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        reduce(lambda a, b: a | b, [F.min(h) != F.max(h) for h in hashes]).alias("_differ"),
+    )
+    return per_key.agg(
+        F.lit(table_name).alias("table_name"),
         F.coalesce(F.sum(F.when(null_key, F.col("_rows"))), F.lit(0)).cast("long").alias("null_key_rows"),
         count_where(~null_key & (F.col("_rows") > 1)).alias("repeated_keys"),
-        F.lit(0).cast("long").alias("conflicting_keys"),
-    )
-    variants = df.join(repeated.select(*keys), list(keys), "left_semi").distinct().groupBy(*keys).count()
-    conflicts = variants.agg(
-        F.lit(0).cast("long").alias("null_key_rows"),
-        F.lit(0).cast("long").alias("repeated_keys"),
-        count_where(F.col("count") > 1).alias("conflicting_keys"),
-    )
-    measures = ["null_key_rows", "repeated_keys", "conflicting_keys"]
-    return counts.unionByName(conflicts).agg(
-        F.lit(table_name).alias("table_name"), *[F.sum(m).alias(m) for m in measures]
+        count_where(~null_key & F.col("_differ")).alias("conflicting_keys"),
     )
 
 
