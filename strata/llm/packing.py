@@ -26,7 +26,7 @@ from strata.llm.common import shuffle_tasks, stored, text_blocks
 from strata.llm.merging import MergeTable
 
 # Words whose ids a worker keeps; with about 200 bytes each. Longer words are not kept.
-CACHE_WORDS = 600_000
+CACHE_WORDS = 1_000_000
 LONG_WORD = 100
 # Fillings that the search may try before the best plan so far is taken.
 SEARCH_STEPS = 10_000
@@ -73,7 +73,8 @@ class WordEncoder:
         self.parts: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        words = [t.split() if t else [] for t in texts]
+        # Case is folded anyway, but only a special token's own spelling makes it one.
+        words = [(t if b"<|" in t else t.lower()).split() if t else [] for t in texts]
         if len(self.cache) > CACHE_WORDS:
             self.cache, self.parts = {}, {}
         self.learn({w for w in set().union(*words) if w not in self.cache})
