@@ -50,8 +50,8 @@ def bucketed_inputs(
     medals = read_table(spark, tables_dir, "match_medals").distinct()
     db = run_database(out)
     return (
-        bucketed_table(matches, "matches_bucketed", "match_id", f"{out}/matches", buckets, db),
-        bucketed_table(details, "match_details_bucketed", "match_id", f"{out}/match_details", buckets, db),
+        bucketed_table(matches, "matches_by_id", "match_id", f"{out}/matches", buckets, db),
+        bucketed_table(details, "player_lines_by_match", "match_id", f"{out}/match_details", buckets, db),
         bucketed_table(medals, "medals_matches_players_bucketed", "match_id", f"{out}/match_medals", buckets, db),
     )
 

@@ -163,9 +163,9 @@ def device_activity_datelist(
         )
 
     table = load_periods(
-        spark, f"{out}/user_devices_cumulated", DEVICE_DATELIST_SCHEMA, "date", "DATE",
+        spark, f"{out}/active_dates_by_browser", DEVICE_DATELIST_SCHEMA, "date", "DATE",
         days(first_day, last_day), build,
-        Bucketing("user_id", buckets, run_database(out), "user_devices_cumulated") if buckets is not None else None,
+        Bucketing("user_id", buckets, run_database(out), "active_dates_by_browser") if buckets is not None else None,
     )
     return table.select("user_id", "browser_type", "device_activity_datelist", "date")
 
@@ -248,8 +248,8 @@ def host_activity_datelist(
         return datelist_step(prev, today, ["host"], day, "host_activity_datelist", nullable=[], distinct_active=True)
 
     table = load_periods(
-        spark, f"{out}/hosts_cumulated", HOST_DATELIST_SCHEMA, "date", "DATE", days(first_day, last_day), build,
-        Bucketing("host", buckets, run_database(out), "hosts_cumulated") if buckets is not None else None,
+        spark, f"{out}/active_dates_by_host", HOST_DATELIST_SCHEMA, "date", "DATE", days(first_day, last_day), build,
+        Bucketing("host", buckets, run_database(out), "active_dates_by_host") if buckets is not None else None,
     )
     return table.select("host", "host_activity_datelist", "date")
 
