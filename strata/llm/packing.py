@@ -13,9 +13,11 @@ import json
 import os
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from operator import neg
 
 import numpy as np
 import pyarrow as pa
@@ -179,15 +181,23 @@ def fillings(sizes: list[int], left: dict[int, int], room: int, most: int = 4, w
     """
     found: dict[tuple[int, ...], int] = {}
 
+    def next_fit(room: int, at: int) -> int:
+        return bisect_left(sizes, -room, at, key=neg)
+
     def grow(room: int, taken: tuple[int, ...], at: int) -> None:
-        at = next((i for i in range(at, len(sizes)) if sizes[i] <= room), len(sizes))
-        tried = 0
+        at, tried = next_fit(room, at), 0
+        # A filling can hold a thousand short pieces and more, so the rest is no recursion.
+        while len(taken) >= most and at < len(sizes):
+            size = sizes[at]
+            n = min(room // size, left[size] - taken.count(size))
+            taken, room = taken + (size,) * n, room - size * n
+            at = next_fit(room, at + 1)
         for i in range(at, len(sizes)):
             size = sizes[i]
             if left[size] - taken.count(size) <= 0:
                 continue
             tried += 1
-            if tried > (width if len(taken) < most else 1):
+            if tried > width:
                 return
             grow(room - size, (*taken, size), i)
             if 0 in found.values():

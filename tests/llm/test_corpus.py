@@ -147,6 +147,10 @@ def test_no_filling_leaves_room_for_a_piece():
     assert fillings([30, 9], {30: 1, 9: 1}, 40) == [(30, 9)]
 
 
+def test_a_filling_can_hold_thousands_of_short_pieces():
+    assert fillings([900, 3, 1], {900: 1, 3: 700, 1: 5000}, 4096)[0] == (900, *[3] * 700, *[1] * 1096)
+
+
 def test_bin_completion_beats_best_fit():
     plan = complete_bins({6: 1, 5: 2, 4: 1, 3: 2, 2: 2}, 10)
     assert sum(n for _, n in plan) == 3 and all(sum(s) <= 10 for s, _ in plan)
