@@ -3,7 +3,7 @@
 ``spark.dataSource.register(StoredTopic)`` makes the format ``stored_topic``
 known. Its options are ``path`` (a Parquet table with ``message_offset`` and
 ``value``), ``startingOffset`` (the first offset to read, 0 if not given) and
-``offsetsPerTask`` (how many offsets one task reads at most).
+``offsetsPerTask`` (how many stored messages one task reads at most).
 
 Spark keeps the last finished offset in the query's checkpoint, so a restarted
 query goes on behind it. A query with a new checkpoint replays the topic from
@@ -34,9 +34,13 @@ def open_topic(path: str) -> ds.Dataset:
 
 
 @dataclass
-class OffsetRange(InputPartition):
-    """Offsets from ``first`` up to, not including, ``end``."""
+class StoredMessages(InputPartition):
+    """Stored messages with offsets from ``first`` up to, not including, ``end``.
 
+    ``pieces`` says where to look: file, row group, first row and the row behind the last.
+    """
+
+    pieces: list[tuple[str, int, int, int]]
     first: int
     end: int
 
@@ -63,15 +67,39 @@ class TopicStream(DataSourceStreamReader):
         return {"offset": last + 1}
 
     def partitions(self, start: dict[str, int], end: dict[str, int]) -> Sequence[InputPartition]:
-        cuts = [*range(start["offset"], end["offset"], self.size), end["offset"]]
-        return [OffsetRange(a, b) for a, b in zip(cuts, cuts[1:])]
-
-    def read(self, partition: OffsetRange) -> Iterator[pa.RecordBatch]:
-        offset = pc.field("message_offset")
-        inside = (offset >= partition.first) & (offset < partition.end)
-        for batch in open_topic(self.path).to_batches(columns=["message_offset", "value"], filter=inside):
-            if batch.num_rows:
-                yield batch
+        """Tasks by stored rows, because offsets may have wide gaps and come in any order."""
+        tasks: list[StoredMessages] = []
+        room = 0
+        for fragment in open_topic(self.path).get_fragments():
+            for group in fragment.row_groups:
+                known = (group.statistics or {}).get("message_offset")
+                if known and (known["max"] < start["offset"] or known["min"] >= end["offset"]):
+                    continue
+                row = 0
+                while row < group.num_rows:
+                    if not room:
+                        tasks.append(StoredMessages([], start["offset"], end["offset"]))
+                        room = self.size
+                    stop = min(row + room, group.num_rows)
+                    tasks[-1].pieces.append((fragment.path, group.id, row, stop))
+                    room -= stop - row
+                    row = stop
+        return tasks
+
+    def read(self, partition: StoredMessages) -> Iterator[pa.RecordBatch]:
+        topic = open_topic(self.path)
+        for path, group, row, stop in partition.pieces:
+            fragment = topic.format.make_fragment(path, topic.filesystem, row_groups=[group])
+            at = 0
+            for batch in fragment.to_batches(schema=topic.schema, columns=["message_offset", "value"]):
+                rows = batch.slice(min(max(row - at, 0), batch.num_rows), max(stop - max(row, at), 0))
+                at += batch.num_rows
+                offset = rows.column("message_offset")
+                rows = rows.filter(pc.and_(pc.greater_equal(offset, partition.first), pc.less(offset, partition.end)))
+                if rows.num_rows:
+                    yield rows
+                if at >= stop:
+                    break
 
 
 class StoredTopic(DataSource):

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from strata.sources.topic import TopicStream
 from strata.streaming import traffic
 from strata.streaming.messages import read_message
 from strata.streaming.traffic import read_traffic, start_traffic_job, topic_hourly_traffic, topic_stream
@@ -41,6 +42,20 @@ def test_a_restarted_job_counts_only_new_messages(spark, tmp_path, monkeypatch):
     assert run(spark, topic, str(tmp_path / "replay"), start=6) == {("a", "05 10"): (1, 1), ("b", "06 00"): (1, 0)}
 
 
+def test_tasks_follow_the_messages_and_not_their_offsets(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    for first in (3 * 10**9, 0, 10**9):
+        write(spark, topic, first, [str(first + i) for i in range(5)])
+    stream = TopicStream({"path": topic, "offsetsPerTask": "4"})
+    for start, end in ((0, 3 * 10**9 + 5), (2, 10**9 + 3)):
+        tasks = stream.partitions({"offset": start}, {"offset": end})
+        assert len(tasks) <= 4
+        got = [[r["value"] for b in stream.read(t) for r in b.to_pylist()] for t in tasks]
+        assert max(map(len, got)) <= 4
+        want = [str(first + i) for first in (0, 10**9, 3 * 10**9) for i in range(5) if start <= first + i < end]
+        assert sorted(sum(got, []), key=int) == want
+
+
 def test_a_batch_that_comes_again_is_not_counted_twice(spark, tmp_path):
     add = traffic.visit_writer(str(tmp_path))
     batch = spark.createDataFrame([(0, message("a", "05T10:00:00", 7))], "message_offset long, value string")
