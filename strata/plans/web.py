@@ -479,12 +479,15 @@ def load_arrivals(events: DataFrame, table: str, quarantine: str, load_date: dt.
 
     Rows of one arrival date have their own folder inside each event date: a
     rerun replaces just these, and days that received nothing stay untouched.
+    The rows of one arrival date belong to few event dates, so every task writes
+    its own rows right after copies are dropped.
     """
     start, end = (F.expr(f"TIMESTAMP'{d}T00:00:00Z'") for d in (load_date, load_date + dt.timedelta(days=1)))
     arrived = events.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
     typed, bad = split_events(arrived)
     bad.write.mode("overwrite").parquet(f"{quarantine}/load_date={load_date}")
-    overwrite_partitions(typed.withColumn("load_date", F.lit(load_date)), table, ["event_date", "load_date"])
+    typed = typed.withColumn("load_date", F.lit(load_date))
+    overwrite_partitions(typed, table, ["event_date", "load_date"], gather=False)
 
 
 def web_events_arrival_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

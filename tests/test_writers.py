@@ -8,6 +8,7 @@ from strata.sources.writers import (
     create_empty_table,
     insert_append,
     insert_overwrite,
+    overwrite_partitions,
     stored_size,
     upsert,
 )
@@ -50,3 +51,12 @@ def test_stored_size_counts_files(spark, scratch):
     assert r.files == 3 and r.bytes == sum(
         os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.endswith(".parquet")
     )
+
+
+def test_partitions_are_gathered_only_on_demand(spark, tmp_path):
+    rows = spark.range(0, 30, 1, 3).selectExpr("id", "1 AS part")
+    for gather, files in ((True, 1), (False, 3)):
+        path = str(tmp_path / str(gather))
+        overwrite_partitions(rows, path, ["part"], gather=gather)
+        assert spark.read.parquet(path).count() == 30
+        assert len(spark.read.parquet(path).inputFiles()) == files
